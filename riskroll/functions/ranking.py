@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from riskroll.functions.columns import null_safe_join
 
 DEFAULT_BUCKETS = 64
+# Groups up to this many rows are ordered by one window task each; larger groups are bucketed.
+WINDOW_GROUP_ROWS = 2_000_000
 _GROUP = "_rank_group"
 
 
@@ -35,9 +37,16 @@ def prefix_sums(
     """For each row add ``<m>_before``: the sum of ``m`` over rows of its ``by`` group ordered strictly before.
 
     ``df`` must hold one row per distinct ``by`` + ``order`` combination, and the first ``order`` column
-    must be numeric (it cuts the buckets). NULL groups are groups of their own.
+    must be numeric (it cuts the buckets). NULL groups are groups of their own. Group sizes are counted
+    first: when every group fits one task, a single ordered window does the work; otherwise groups are
+    cut into buckets as described above.
     """
     df, keys = _with_group(df, by)
+    largest = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0] or 0
+    if largest <= WINDOW_GROUP_ROWS:
+        ahead = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        out = df.select("*", *[F.coalesce(F.sum(m).over(ahead), F.lit(0)).alias(f"{m}_before") for m in measures])
+        return out.drop(_GROUP) if not by else out
     lead = order[0]
     probs = [i / buckets for i in range(1, buckets)]
     bounds = df.groupBy(*keys).agg(
@@ -97,14 +106,20 @@ def roc_auc(df: DataFrame, label: str, score: str, by: list[str] | None = None)
     counts = rows.groupBy(*by, score).agg(
         F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) != 1).alias("_neg")
     )
-    pre = prefix_sums(counts, by, [score], ["_neg"])
+    return roc_auc_from_counts(counts, score, "_pos", "_neg", by)
+
+
+def roc_auc_from_counts(counts: DataFrame, score: str, pos: str, neg: str, by: list[str] | None = None) -> DataFrame:
+    """ROC AUC from one row per (group, score) holding its positive and negative counts."""
+    by = list(by or [])
+    pre = prefix_sums(counts.select(*by, score, F.col(pos).alias("_pos"), F.col(neg).alias("_neg")), by, [score], ["_neg"])
+    p, n = F.sum("_pos"), F.sum("_neg")
     return pre.groupBy(*by).agg(
-        (F.sum("_pos") + F.sum("_neg")).alias("n_rows"),
-        F.sum("_pos").alias("n_positive"),
+        F.coalesce(p + n, F.lit(0)).cast("long").alias("n_rows"),
+        F.coalesce(p, F.lit(0)).cast("long").alias("n_positive"),
         F.when(
-            (F.sum("_pos") > 0) & (F.sum("_neg") > 0),
-            F.sum(F.col("_pos") * (F.col("_neg_before") + F.col("_neg") / 2.0))
-            / (F.sum("_pos").cast("double") * F.sum("_neg").cast("double")),
+            (p > 0) & (n > 0),
+            F.sum(F.col("_pos") * (F.col("_neg_before") + F.col("_neg") / 2.0)) / (p.cast("double") * n.cast("double")),
         ).alias("auc"),
     )
 

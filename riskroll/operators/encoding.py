@@ -1,6 +1,7 @@
 """Category dictionaries: number each string column's values by first appearance, then code tables with them.
 
-A dictionary is a DataFrame ``(column_name, value, code)``. Codes follow the value's first position in file
+A dictionary is a DataFrame ``(column_name, value, code)``, written once to the session's checkpoint folder
+when fitted. Codes follow the value's first position in file
 order, so they match a reader that walks the file top to bottom, and test data coded with the training
 dictionary gets the same numbers. NULL and unseen values get -1.
 """
@@ -15,8 +16,8 @@ from riskroll.functions.ranking import positions
 from riskroll.sources.tables import POSITION
 
 UNKNOWN_CODE = -1
-# Dictionaries up to this many entries per column are broadcast to the join; larger ones are shuffled.
-BROADCAST_ENTRIES = 200_000
+# Dictionaries up to this many entries per column are inlined as a map lookup; larger ones are joined.
+INLINE_ENTRIES = 5_000
 
 
 def fit_dictionary(df: DataFrame, columns: list[str] | None = None, order: str = POSITION) -> DataFrame:
@@ -26,9 +27,11 @@ def fit_dictionary(df: DataFrame, columns: list[str] | None = None, order: str =
         spark = df.sparkSession
         return spark.createDataFrame([], "column_name string, value string, code int")
     long = df.unpivot([order], cols, "column_name", "value").where(F.col("value").isNotNull())
-    first = long.groupBy("column_name", "value").agg(F.min(order).alias("_first"))
+    first = long.groupBy("column_name", "value").agg(F.min(order).alias("_first")).persist()
     coded = positions(first, ["_first"], by=["column_name"], out="code")
-    return coded.select("column_name", "value", F.col("code").cast("int").alias("code"))
+    dictionary = coded.select("column_name", "value", F.col("code").cast("int").alias("code"))
+    # A fitted dictionary is reused by every coding join; write it once to the checkpoint folder.
+    return dictionary.checkpoint(eager=True)
 
 
 def dictionary_sizes(dictionary: DataFrame) -> dict[str, int]:
@@ -39,23 +42,33 @@ def dictionary_sizes(dictionary: DataFrame) -> dict[str, int]:
 def apply_dictionary(df: DataFrame, dictionary: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Replace each dictionary column of ``df`` by its int code; NULL and values not in the dictionary get -1.
 
-    Each column is joined to its own slice of the dictionary. Slices whose size was counted to be small
-    are broadcast; a larger slice goes through a shuffle join instead.
+    Dictionary sizes are counted first. A column whose dictionary is small is coded by a map lookup in a
+    plain projection (no join, no shuffle); a column with a larger dictionary is joined to its slice of
+    the dictionary through a shuffle join.
     """
     sizes = dictionary_sizes(dictionary)
     cols = [c for c in (columns if columns is not None else list(sizes)) if c in df.columns]
-    order = df.columns
+    inline = [c for c in cols if sizes.get(c, 0) <= INLINE_ENTRIES]
+    joined = [c for c in cols if c not in inline]
+    maps: dict[str, tuple[list, list]] = {c: ([], []) for c in inline}
+    if inline:
+        for r in dictionary.where(F.col("column_name").isin(inline)).collect():
+            maps[r["column_name"]][0].append(r["value"])
+            maps[r["column_name"]][1].append(r["code"])
     out = df
-    for c in cols:
+    for c in joined:
         slice_ = dictionary.where(F.col("column_name") == c).select(
             F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"_code_{c}")
         )
-        if sizes.get(c, 0) <= BROADCAST_ENTRIES:
-            slice_ = F.broadcast(slice_)
         out = out.join(slice_, F.col(c) == F.col(f"_v_{c}"), "left").drop(f"_v_{c}")
-    return out.select(
-        *[
-            F.coalesce(F.col(f"_code_{c}"), F.lit(UNKNOWN_CODE)).cast("int").alias(c) if c in cols else F.col(c)
-            for c in order
-        ]
-    )
+
+    def coded(c):
+        if c in maps:
+            keys, codes = maps[c]
+            if not keys:
+                return F.lit(UNKNOWN_CODE).alias(c)
+            lookup = F.map_from_arrays(F.lit(keys), F.lit(codes))
+            return F.coalesce(F.try_element_at(lookup, F.col(c)), F.lit(UNKNOWN_CODE)).cast("int").alias(c)
+        return F.coalesce(F.col(f"_code_{c}"), F.lit(UNKNOWN_CODE)).cast("int").alias(c)
+
+    return out.select(*[coded(c) if c in cols else F.col(c) for c in df.columns])

@@ -1,0 +1,56 @@
+"""Bounded-memory summaries: mergeable frequent-item counters for heavy hitters.
+
+Each partition folds its batches into at most ``k`` counters (Misra-Gries); partition summaries are then
+merged by a grouped sum. A counter undercounts by at most n / (k + 1), where n is the number of rows, so a
+value is reported when its counter could still reach the support threshold.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_COUNTERS = 50_000
+
+
+def _fold(summary: pd.Series, counts: pd.Series, k: int) -> pd.Series:
+    merged = summary.add(counts, fill_value=0)
+    if len(merged) > k:
+        cut = merged.nlargest(k + 1).iloc[-1]
+        merged = merged[merged > cut] - cut
+    return merged
+
+
+def frequent_values(df: DataFrame, group_cols: list[str], value_col: str, k: int = DEFAULT_COUNTERS) -> DataFrame:
+    """Per group, the values whose Misra-Gries counters survive, with the counter (a lower bound of the count).
+
+    ``group_cols`` are few-valued labels (table and column names); memory per task is ``k`` counters per group.
+    """
+    schema = ", ".join([f"{g} string" for g in group_cols] + [f"{value_col} long", "_count long", "_rows long"])
+
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summaries: dict[tuple, pd.Series] = {}
+        totals: dict[tuple, int] = {}
+        for pdf in batches:
+            for key, part in pdf.groupby(group_cols, sort=False):
+                key = key if isinstance(key, tuple) else (key,)
+                vals = part[value_col].dropna().astype("int64")
+                totals[key] = totals.get(key, 0) + len(part)
+                counts = vals.value_counts()
+                summaries[key] = _fold(summaries.get(key, pd.Series(dtype="int64")), counts, k)
+        for key, s in summaries.items():
+            out = pd.DataFrame({value_col: s.index.astype("int64"), "_count": s.values.astype("int64")})
+            for g, v in zip(group_cols, key):
+                out[g] = v
+            out["_rows"] = 0
+            yield out[group_cols + [value_col, "_count", "_rows"]]
+        for key, n in totals.items():
+            row = {g: [v] for g, v in zip(group_cols, key)}
+            row.update({value_col: [None], "_count": [0], "_rows": [n]})
+            yield pd.DataFrame(row)[group_cols + [value_col, "_count", "_rows"]]
+
+    parts = df.select(*group_cols, value_col).mapInPandas(summarise, schema)
+    return parts.groupBy(*group_cols, value_col).agg(F.sum("_count").alias("count"), F.sum("_rows").alias("rows"))

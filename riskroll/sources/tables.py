@@ -132,3 +132,8 @@ def with_file_position(df: DataFrame) -> DataFrame:
 def first_position(order: str = POSITION) -> Column:
     """Aggregate giving the smallest file position of a group."""
     return F.min(order)
+
+
+def data_columns_of(df: DataFrame) -> list[str]:
+    """The table's own columns, without the file-order helper columns."""
+    return [c for c in df.columns if c not in (FILE_PATH, ROW_INDEX, POSITION)]
