@@ -7,8 +7,9 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from riskroll.functions.columns import string_columns
+from riskroll.functions.columns import is_floating, string_columns
 from riskroll.operators.encoding import fit_dictionary
 from riskroll.operators.profiling import apply_downcast, column_profile, column_stats, downcast_plan
 from riskroll.operators.sketches import DEFAULT_COUNTERS, frequent_values
@@ -38,14 +39,21 @@ RELATIONS = [
 
 
 def null_profile(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows, NULLs, NaNs and exact distinct values (NaN one value) of every column of every table."""
+    """Rows, NULLs, NaNs and exact distinct values (NaN one value) of every column of every table.
+
+    One aggregate per table computes every column's counts in a single scan.
+    """
     parts = []
     for name, df in tables.items():
-        stats = {s["column_name"]: s for s in column_stats(df)}
-        distinct = df.agg(*[F.count_distinct(F.col(c)).alias(c) for c in df.columns]).first().asDict()
-        for c in df.columns:
-            s = stats[c]
-            parts.append((name, c, s["rows"], s["nulls"], s["nans"], distinct[c]))
+        aggs = [F.count(F.lit(1)).alias("_rows")]
+        for i, f in enumerate(df.schema.fields):
+            c = F.col(f.name)
+            aggs.append(F.count_if(c.isNull()).alias(f"n{i}"))
+            aggs.append((F.count_if(F.isnan(c)) if is_floating(f.dataType) else F.lit(0)).alias(f"nan{i}"))
+            aggs.append(F.count_distinct(c).alias(f"d{i}"))
+        r = df.agg(*aggs).first().asDict()
+        for i, f in enumerate(df.schema.fields):
+            parts.append((name, f.name, r["_rows"], r[f"n{i}"], r[f"nan{i}"], r[f"d{i}"]))
     return spark.createDataFrame(
         parts, "table_name string, column_name string, rows long, nulls long, nans long, distinct_values long"
     )
@@ -78,7 +86,7 @@ def referential_integrity(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def normal_form(values: pd.Series) -> pd.Series:
     """Unicode NFC, surrounding white space removed, lower case."""
     return values.map(lambda v: None if v is None else unicodedata.normalize("NFC", v).strip().lower())
