@@ -42,7 +42,7 @@ def _norm(v):
 
 def _coarse(v):
     if isinstance(v, tuple) and v and v[0] == "n":
-        return ("n", float(f"{v[1]:.5g}"))
+        return v if float(v[1]).is_integer() else ("n", float(f"{v[1]:.5g}"))
     if isinstance(v, tuple) and v and v[0] == "l":
         return ("l", tuple(_coarse(x) for x in v[1]))
     return v
