@@ -38,10 +38,20 @@ RELATIONS = [
 ]
 
 
+def _value_text(df: DataFrame, name: str) -> F.Column:
+    """The value as text that keeps values apart exactly (NaN one value, -0.0 equal to 0.0)."""
+    c = F.col(name)
+    if is_floating(df.schema[name].dataType):
+        return F.when(c == 0, F.lit("0")).otherwise(c.cast("double").cast("string"))
+    return c.cast("string")
+
+
 def null_profile(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
     """Rows, NULLs, NaNs and exact distinct values (NaN one value) of every column of every table.
 
-    One aggregate per table computes every column's counts in a single scan.
+    NULL and NaN counts come from one aggregate per table. Distinct values come from the long form
+    (column, value): one grouped count with map-side combining, instead of one distinct aggregate per
+    column expanding every row.
     """
     parts = []
     for name, df in tables.items():
@@ -50,10 +60,16 @@ def null_profile(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame
             c = F.col(f.name)
             aggs.append(F.count_if(c.isNull()).alias(f"n{i}"))
             aggs.append((F.count_if(F.isnan(c)) if is_floating(f.dataType) else F.lit(0)).alias(f"nan{i}"))
-            aggs.append(F.count_distinct(c).alias(f"d{i}"))
         r = df.agg(*aggs).first().asDict()
+        long = df.select(
+            F.explode(
+                F.array(*[F.struct(F.lit(i).alias("i"), _value_text(df, f.name).alias("v")) for i, f in enumerate(df.schema.fields)])
+            ).alias("kv")
+        ).select("kv.i", "kv.v")
+        distinct = long.where(F.col("v").isNotNull()).groupBy("i", "v").agg(F.lit(1).alias("_one"))
+        counts = {row["i"]: row["n"] for row in distinct.groupBy("i").agg(F.count(F.lit(1)).alias("n")).collect()}
         for i, f in enumerate(df.schema.fields):
-            parts.append((name, f.name, r["_rows"], r[f"n{i}"], r[f"nan{i}"], r[f"d{i}"]))
+            parts.append((name, f.name, r["_rows"], r[f"n{i}"], r[f"nan{i}"], counts.get(i, 0)))
     return spark.createDataFrame(
         parts, "table_name string, column_name string, rows long, nulls long, nans long, distinct_values long"
     )
