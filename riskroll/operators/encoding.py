@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from riskroll.functions.columns import string_columns
 from riskroll.functions.ranking import positions
+from riskroll.session import ensure_checkpoint_dir
 from riskroll.sources.tables import POSITION
 
 UNKNOWN_CODE = -1
@@ -31,6 +32,7 @@ def fit_dictionary(df: DataFrame, columns: list[str] | None = None, order: str =
     coded = positions(first, ["_first"], by=["column_name"], out="code")
     dictionary = coded.select("column_name", "value", F.col("code").cast("int").alias("code"))
     # A fitted dictionary is reused by every coding join; write it once to the checkpoint folder.
+    ensure_checkpoint_dir(df.sparkSession)
     return dictionary.checkpoint(eager=True)
 
 

@@ -23,7 +23,7 @@ from riskroll.session import work_path
 from riskroll.sources.tables import APPLICANT_KEY as CURR
 from riskroll.sources.tables import BUREAU_KEY as BUREAU
 from riskroll.sources.tables import SCHEMAS, read_table
-from riskroll.streaming.tables import read_version, upsert, versions, write_version
+from riskroll.streaming.tables import read_version, upsert, version_path, versions, write_version
 
 LATENESS = "32 days"
 ARREARS_STATUSES = ["1", "2", "3", "4", "5"]
@@ -240,7 +240,8 @@ def pos_cash_upsert(spark: SparkSession, pos: DataFrame, root: str, stop_after:
         if stop_after is not None and i > applied + stop_after:
             break
         batch = counts.where(F.col("MONTHS_BALANCE") == month).drop("MONTHS_BALANCE")
-        previous = read_version(spark, root, i - 1)
+        # The previous version is known by number: read it by path instead of listing the table.
+        previous = spark.read.parquet(version_path(root, i - 1)) if i > 1 else None
         if previous is None:
             updates = batch
         else:
@@ -253,7 +254,7 @@ def pos_cash_upsert(spark: SparkSession, pos: DataFrame, root: str, stop_after:
                 F.max("max_dpd").alias("max_dpd"),
                 F.max("max_dpd_def").alias("max_dpd_def"),
             )
-        upsert(spark, root, updates.select(CURR, "n_months", "n_dpd", "max_dpd", "max_dpd_def"), [CURR], i)
+        upsert(spark, root, updates.select(CURR, "n_months", "n_dpd", "max_dpd", "max_dpd_def"), [CURR], i, previous)
     counts.unpersist()
     return dpd_stats_from_counts(read_version(spark, root))
 

@@ -50,8 +50,19 @@ def write_version(df: DataFrame, root: str, version: int) -> None:
     df.write.mode("overwrite").parquet(version_path(root, version))
 
 
-def upsert(spark: SparkSession, root: str, updates: DataFrame, keys: list[str], version: int) -> None:
-    """New version = previous version with the updated keys replaced by ``updates``."""
-    previous = read_version(spark, root, version - 1)
+def upsert(
+    spark: SparkSession,
+    root: str,
+    updates: DataFrame,
+    keys: list[str],
+    version: int,
+    previous: DataFrame | None = None,
+) -> None:
+    """New version = previous version with the updated keys replaced by ``updates``.
+
+    ``previous`` may be passed when the caller already holds the previous version.
+    """
+    if previous is None:
+        previous = read_version(spark, root, version - 1)
     merged = updates if previous is None else previous.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
     write_version(merged, root, version)
