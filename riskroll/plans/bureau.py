@@ -106,13 +106,15 @@ def status_dictionary(balance: DataFrame) -> DataFrame:
     return fit_dictionary(balance, ["STATUS"])
 
 
-def balance_flags(balance: DataFrame) -> DataFrame:
+def balance_flags(balance: DataFrame, status_codes: DataFrame | None = None) -> DataFrame:
     """Every status line with its STATUS code and whether it is recent and in arrears.
 
-    ``balance`` must carry file positions (``read_table(..., with_order=True)`` then ``with_file_position``).
+    Without ``status_codes`` (a dictionary from ``status_dictionary``), ``balance`` must carry file
+    positions (``read_table(..., with_order=True)`` then ``with_file_position``) and codes are fitted on it.
     """
     lines = balance.select(BUREAU, "MONTHS_BALANCE", "STATUS", F.col("STATUS").alias("STATUS_CODE"))
-    codes = status_dictionary(balance).withColumn("column_name", F.lit("STATUS_CODE"))
+    fitted = status_codes if status_codes is not None else status_dictionary(balance)
+    codes = fitted.withColumn("column_name", F.lit("STATUS_CODE"))
     coded = apply_dictionary(lines, codes, ["STATUS_CODE"])
     return coded.select(
         BUREAU,
@@ -124,9 +126,9 @@ def balance_flags(balance: DataFrame) -> DataFrame:
     )
 
 
-def loan_balance_flags(balance: DataFrame) -> DataFrame:
+def loan_balance_flags(balance: DataFrame, status_codes: DataFrame | None = None) -> DataFrame:
     """Per bureau loan: status lines, any recent line, any line in arrears (by first-appearance code)."""
-    flags = balance_flags(balance)
+    flags = balance_flags(balance, status_codes)
     return flags.groupBy(BUREAU).agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.max(F.col("IS_FRESH_INSTALLMENT").cast("int")).alias("HAS_FRESH_INSTALLMENT"),
@@ -188,12 +190,13 @@ def top_exposure_applicants(bureau: DataFrame, k: int = 100) -> DataFrame:
     return top.select(F.row_number().over(order).cast("int").alias("rank"), CURR, "total_debt", "n_loans")
 
 
-def bureau_features(bureau: DataFrame, balance: DataFrame) -> DataFrame:
+def bureau_features(bureau: DataFrame, balance: DataFrame, status_codes: DataFrame | None = None) -> DataFrame:
     """Per-applicant loan-history features: means (-99 for missing), distinct counts, gaps, ratios, flags.
 
-    ``balance`` must carry file positions, since the arrears flag depends on STATUS first-appearance codes.
+    The arrears flag depends on STATUS first-appearance codes: pass ``status_codes`` fitted on the whole
+    status feed, or a ``balance`` carrying file positions to fit them here.
     """
-    per_loan = loan_balance_flags(balance).select(BUREAU, "HAS_FRESH_INSTALLMENT", "HAS_DPDs")
+    per_loan = loan_balance_flags(balance, status_codes).select(BUREAU, "HAS_FRESH_INSTALLMENT", "HAS_DPDs")
     loans = bureau.join(per_loan, BUREAU, "left")
     strings = string_columns(bureau)
     means = filled_means(bureau, exclude=(CURR, BUREAU))

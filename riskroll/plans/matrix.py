@@ -14,37 +14,64 @@ from riskroll.functions.columns import string_columns
 from riskroll.operators.encoding import apply_dictionary
 from riskroll.operators.joins import star_join
 from riskroll.plans.applications import fill_missing, fit_application_dictionary
-from riskroll.plans.bureau import bureau_features
+from riskroll.operators.encoding import fit_dictionary
+from riskroll.plans.bureau import bureau_features, status_dictionary
 from riskroll.plans.cards import credit_card_features
 from riskroll.plans.pos_cash import pos_cash_features
 from riskroll.plans.previous import previous_app_features
 from riskroll.sources.tables import APPLICANT_KEY as CURR
+from riskroll.sources.tables import BUREAU_KEY as BUREAU
 from riskroll.sources.tables import LABEL, data_columns_of, read_table, with_file_position
 
 IS_TRAIN = "is_train"
 SUFFIXES = ("_POS_CASH", "_CC", "_BUREAU", "_PREV_APP")
 
 
-def feature_matrix(tables: dict[str, DataFrame]) -> DataFrame:
+def fit_matrix_dictionaries(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The three dictionaries the matrix needs, each fitted on its whole table (in file order)."""
+    train = tables["application_train"]
+    previous = tables["previous_application"]
+    return {
+        "application": fit_application_dictionary(train),
+        "status": status_dictionary(tables["bureau_balance"]),
+        "previous": fit_dictionary(previous, string_columns(previous.select(*data_columns_of(previous)))),
+    }
+
+
+def feature_matrix(
+    tables: dict[str, DataFrame],
+    dictionaries: dict[str, DataFrame] | None = None,
+    applicants: DataFrame | None = None,
+) -> DataFrame:
     """One row per training and test applicant: id, label (NULL for test), ``is_train`` and predictors.
 
-    ``application_train``, ``bureau_balance`` and ``previous_application`` must carry file positions.
+    Without ``dictionaries``, ``application_train``, ``bureau_balance`` and ``previous_application`` must
+    carry file positions so the dictionaries can be fitted. With ``applicants`` (a DataFrame of
+    SK_ID_CURR), only those applicants' rows are built; their values equal those of a full build.
     """
+    dictionaries = dictionaries or fit_matrix_dictionaries(tables)
     train = tables["application_train"]
+    test = tables["application_test"]
+    bureau = tables["bureau"]
+    balance = tables["bureau_balance"]
+    histories = {n: tables[n] for n in ("pos_cash_balance", "credit_card_balance", "previous_application")}
+    if applicants is not None:
+        keys = applicants.select(CURR).distinct()
+        train, test, bureau = (t.join(keys, CURR, "left_semi") for t in (train, test, bureau))
+        balance = balance.join(bureau.select(BUREAU).distinct(), BUREAU, "left_semi")
+        histories = {n: t.join(keys, CURR, "left_semi") for n, t in histories.items()}
     cols = data_columns_of(train)
-    dictionary = fit_application_dictionary(train)
     strings = string_columns(train.select(*cols))
-    coded_train = fill_missing(apply_dictionary(train.select(*cols), dictionary, strings))
-    test = tables["application_test"]
-    coded_test = fill_missing(apply_dictionary(test.select(*data_columns_of(test)), dictionary, strings))
+    coded_train = fill_missing(apply_dictionary(train.select(*cols), dictionaries["application"], strings))
+    coded_test = fill_missing(apply_dictionary(test.select(*data_columns_of(test)), dictionaries["application"], strings))
     apps = coded_train.withColumn(IS_TRAIN, F.lit(True)).unionByName(
         coded_test.withColumn(IS_TRAIN, F.lit(False)), allowMissingColumns=True
     )
     rollups = [
-        (pos_cash_features(tables["pos_cash_balance"]), SUFFIXES[0]),
-        (credit_card_features(tables["credit_card_balance"]), SUFFIXES[1]),
-        (bureau_features(tables["bureau"], tables["bureau_balance"]), SUFFIXES[2]),
-        (previous_app_features(tables["previous_application"]), SUFFIXES[3]),
+        (pos_cash_features(histories["pos_cash_balance"]), SUFFIXES[0]),
+        (credit_card_features(histories["credit_card_balance"]), SUFFIXES[1]),
+        (bureau_features(bureau, balance, dictionaries["status"]), SUFFIXES[2]),
+        (previous_app_features(histories["previous_application"], dictionaries["previous"]), SUFFIXES[3]),
     ]
     matrix = star_join(apps, CURR, rollups)
     first = [CURR, LABEL, IS_TRAIN]

@@ -16,14 +16,16 @@ DECISIONS = {"n_approved": "Approved", "n_refused": "Refused", "n_canceled": "Ca
 RECENT_DAYS = -365
 
 
-def previous_app_features(previous: DataFrame) -> DataFrame:
+def previous_app_features(previous: DataFrame, dictionary: DataFrame | None = None) -> DataFrame:
     """Means per applicant of every column but SK_ID_PREV, strings first replaced by first-appearance codes.
 
-    ``previous`` must carry file positions. Codes are averaged like numbers, as the model pipeline does.
+    Pass a ``dictionary`` fitted on the whole table, or a ``previous`` carrying file positions to fit it
+    here. Codes are averaged like numbers, as the model pipeline does.
     """
     cols = data_columns_of(previous)
     strings = string_columns(previous.select(*cols))
-    coded = apply_dictionary(previous.select(*cols), fit_dictionary(previous, strings), strings)
+    fitted = dictionary if dictionary is not None else fit_dictionary(previous, strings)
+    coded = apply_dictionary(previous.select(*cols), fitted, strings)
     means = filled_means(coded, exclude=(CURR, PREV))
     return coded.groupBy(CURR).agg(*means)
 

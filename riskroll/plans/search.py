@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from riskroll.functions.ranking import roc_auc
 from riskroll.plans.matrix import IS_TRAIN, feature_matrix, matrix_tables, predictor_columns
-from riskroll.plans.modeling import FOLD_SEED, N_FOLDS, model_frame, stratified_folds
+from riskroll.plans.modeling import FOLD_SEED, N_FOLDS, model_frame, sized_checkpoint, stratified_folds
 from riskroll.session import work_path
 from riskroll.sources.sinks import write_trial_log
 from riskroll.sources.tables import APPLICANT_KEY as CURR
@@ -160,8 +160,7 @@ def _training_frame(spark: SparkSession, matrix: DataFrame, k: int) -> tuple[Dat
     predictors = predictor_columns(matrix)
     train = matrix.where(F.col(IS_TRAIN))
     labelled = train.join(stratified_folds(train, k, FOLD_SEED), CURR).withColumn("label", F.col(LABEL).cast("double"))
-    frame = model_frame(labelled, predictors, [CURR, "fold", "label"])
-    return frame.checkpoint(eager=True), predictors
+    return sized_checkpoint(model_frame(labelled, predictors, [CURR, "fold", "label"])), predictors
 
 
 def hyperparameter_search(

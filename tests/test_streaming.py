@@ -115,3 +115,38 @@ def test_pos_cash_upsert_resumes_and_matches_batch(spark, sf0001):
     assert sorted(again.collect()) == sorted(staged.collect())
     final = jobs.pos_cash_upsert(spark, pos, root)
     assert sorted(final.collect()) == sorted(dpd_stats(pos).collect())
+
+
+def test_feature_refresh_equals_full_rebuild(spark, sf0001):
+    import math
+
+    from riskroll.plans.matrix import feature_matrix, matrix_tables
+    from riskroll.streaming import refresh
+
+    feeds = tempfile.mkdtemp(prefix="riskroll-feeds-")
+    later = tempfile.mkdtemp(prefix="riskroll-later-")
+    for feed in refresh.FEEDS:
+        table = pq.read_table(os.path.join(sf0001, f"{feed}.parquet"))
+        os.makedirs(os.path.join(feeds, feed))
+        os.makedirs(os.path.join(later, feed))
+        bounds = np.linspace(0, table.num_rows, 4).astype(int)
+        for i in range(3):
+            target = feeds if i == 0 else later
+            pq.write_table(table.slice(bounds[i], bounds[i + 1] - bounds[i]), os.path.join(target, feed, f"part-{i}.parquet"))
+    root = tempfile.mkdtemp(prefix="riskroll-refresh-")
+    refresh.continuous_feature_refresh(spark, sf0001, feeds, root)
+    for feed in refresh.FEEDS:
+        for i in (1, 2):
+            os.rename(os.path.join(later, feed, f"part-{i}.parquet"), os.path.join(feeds, feed, f"part-{i}.parquet"))
+    current = refresh.continuous_feature_refresh(spark, sf0001, feeds, root, files_per_batch=1)
+    full = feature_matrix(matrix_tables(spark, sf0001))
+    got = sorted(tuple(r) for r in current.select(*full.columns).collect())
+    want = sorted(tuple(r) for r in full.collect())
+
+    def same(x, y):
+        if isinstance(x, float) and isinstance(y, float):
+            return (math.isnan(x) and math.isnan(y)) or math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
+        return x == y
+
+    assert len(got) == len(want)
+    assert all(all(same(p, q) for p, q in zip(a, b)) for a, b in zip(got, want))
