@@ -162,3 +162,27 @@ def test_bucketed_ranking_matches_single_window(spark, monkeypatch):
     got = {(r["g"], r["v"], r["rank"]) for r in average_rank(df, "v", ["g"]).collect()}
     assert got == expected
     assert sorted(roc_auc(labels, "y", "v", ["g"]).collect()) == sorted(auc_expected)
+
+
+def test_ingest_quarantines_null_keys_and_counts_nans(spark, tmp_path):
+    from riskroll.sources.ingest import SchemaMismatch, ingest_raw_tables
+
+    # Made-up status lines: one NULL key, one NaN-free repeat.
+    rows = [(1, -1, "C"), (1, -1, "C"), (None, -2, "X"), (2, -3, "0")]
+    lines = spark.createDataFrame(rows, "SK_ID_BUREAU long, MONTHS_BALANCE int, STATUS string")
+    loans = spark.createDataFrame(
+        [(1, 1, "Active", "EUR", -5, 0, float("nan"), None, None, 0, 1.0, float("nan"), 0.0, 0.0, "Car loan", -1, None)],
+        "SK_ID_CURR long, SK_ID_BUREAU long, CREDIT_ACTIVE string, CREDIT_CURRENCY string, DAYS_CREDIT int, "
+        "CREDIT_DAY_OVERDUE int, DAYS_CREDIT_ENDDATE double, DAYS_ENDDATE_FACT double, AMT_CREDIT_MAX_OVERDUE double, "
+        "CNT_CREDIT_PROLONG int, AMT_CREDIT_SUM double, AMT_CREDIT_SUM_DEBT double, AMT_CREDIT_SUM_LIMIT double, "
+        "AMT_CREDIT_SUM_OVERDUE double, CREDIT_TYPE string, DAYS_CREDIT_UPDATE int, AMT_ANNUITY double",
+    )
+    report = {r["table_name"]: r for r in ingest_raw_tables(spark, {"bureau_balance": lines, "bureau": loans}, str(tmp_path)).collect()}
+    assert tuple(report["bureau_balance"])[1:] == (4, 3, 1, 1, 0)
+    assert tuple(report["bureau"])[1:] == (1, 1, 0, 0, 2)
+    written = spark.read.parquet(str(tmp_path / "bureau"))
+    assert written.where(F.isnan("AMT_CREDIT_SUM_DEBT")).count() == 0
+    assert spark.read.parquet(str(tmp_path / "_quarantine" / "bureau_balance")).count() == 1
+    wrong = lines.withColumn("MONTHS_BALANCE", F.col("MONTHS_BALANCE").cast("double"))
+    with pytest.raises(SchemaMismatch):
+        ingest_raw_tables(spark, {"bureau_balance": wrong}, str(tmp_path / "again"))
