@@ -19,21 +19,40 @@ from riskroll.sources.tables import POSITION
 UNKNOWN_CODE = -1
 # Dictionaries up to this many entries per column are inlined as a map lookup; larger ones are joined.
 INLINE_ENTRIES = 5_000
+# Up to this many distinct (column, value) pairs, codes are assigned on the driver from one collect.
+LOCAL_FIT_ENTRIES = 100_000
 
 
 def fit_dictionary(df: DataFrame, columns: list[str] | None = None, order: str = POSITION) -> DataFrame:
-    """Dictionary of ``columns`` (default: every string column) ordered by first appearance in ``order``."""
+    """Dictionary of ``columns`` (default: every string column) ordered by first appearance in ``order``.
+
+    Distinct values with their first position are aggregated first (map-side). When their counted number
+    is small, codes are assigned on the driver from that one collect; otherwise codes come from the
+    distributed ranking helper and the dictionary is written to the checkpoint folder.
+    """
+    spark = df.sparkSession
     cols = columns if columns is not None else string_columns(df)
+    schema = "column_name string, value string, code int"
     if not cols:
-        spark = df.sparkSession
-        return spark.createDataFrame([], "column_name string, value string, code int")
+        return spark.createDataFrame([], schema)
     long = df.unpivot([order], cols, "column_name", "value").where(F.col("value").isNotNull())
     first = long.groupBy("column_name", "value").agg(F.min(order).alias("_first")).persist()
-    coded = positions(first, ["_first"], by=["column_name"], out="code")
-    dictionary = coded.select("column_name", "value", F.col("code").cast("int").alias("code"))
-    # A fitted dictionary is reused by every coding join; write it once to the checkpoint folder.
-    ensure_checkpoint_dir(df.sparkSession)
-    return dictionary.checkpoint(eager=True)
+    try:
+        if first.count() <= LOCAL_FIT_ENTRIES:
+            rows = sorted(first.collect(), key=lambda r: (r["column_name"], r["_first"], r["value"]))
+            entries, counters = [], {}
+            for r in rows:
+                code = counters.get(r["column_name"], 0)
+                counters[r["column_name"]] = code + 1
+                entries.append((r["column_name"], r["value"], code))
+            return spark.createDataFrame(entries, schema)
+        coded = positions(first, ["_first"], by=["column_name"], out="code")
+        dictionary = coded.select("column_name", "value", F.col("code").cast("int").alias("code"))
+        # A fitted dictionary is reused by every coding join; write it once to the checkpoint folder.
+        ensure_checkpoint_dir(spark)
+        return dictionary.checkpoint(eager=True)
+    finally:
+        first.unpersist()
 
 
 def dictionary_sizes(dictionary: DataFrame) -> dict[str, int]:

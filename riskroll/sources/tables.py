@@ -110,13 +110,13 @@ def read_tables(spark: SparkSession, base_dir: str, names=TABLES, with_order: bo
 def with_file_position(df: DataFrame) -> DataFrame:
     """Add ``_position``: the row's 0-based position in file order (files by name, then row position).
 
-    ``df`` must carry ``_file_path`` and ``_row_index`` (see ``read_table``). Row counts per file are
-    aggregated (one row per input file) and turned into offsets on the driver, so rows never move; the
-    offset table is bounded by the number of input files.
+    ``df`` must carry ``_file_path`` and ``_row_index`` (see ``read_table``). A single input file needs no
+    work. Otherwise row counts per file are aggregated (one row per input file) and turned into offsets on
+    the driver, so rows never move; the offset table is bounded by the number of input files.
     """
-    counts = df.groupBy(FILE_PATH).agg(F.count(F.lit(1)).alias("n")).orderBy(FILE_PATH).collect()
-    if len(counts) <= 1:
+    if len(df.inputFiles()) <= 1:
         return df.withColumn(POSITION, F.col(ROW_INDEX))
+    counts = df.groupBy(FILE_PATH).agg(F.count(F.lit(1)).alias("n")).orderBy(FILE_PATH).collect()
     offsets, total = [], 0
     for row in counts:
         offsets.append((row[FILE_PATH], total))

@@ -186,3 +186,15 @@ def test_ingest_quarantines_null_keys_and_counts_nans(spark, tmp_path):
     wrong = lines.withColumn("MONTHS_BALANCE", F.col("MONTHS_BALANCE").cast("double"))
     with pytest.raises(SchemaMismatch):
         ingest_raw_tables(spark, {"bureau_balance": wrong}, str(tmp_path / "again"))
+
+
+def test_distributed_dictionary_fit_matches_local(spark, sf001, monkeypatch):
+    import riskroll.operators.encoding as encoding
+    from riskroll.sources.tables import read_table, with_file_position
+
+    train = with_file_position(read_table(spark, sf001, "application_train", with_order=True))
+    cols = ["NAME_INCOME_TYPE", "ORGANIZATION_TYPE", "OCCUPATION_TYPE"]
+    local = sorted(tuple(r) for r in encoding.fit_dictionary(train, cols).collect())
+    monkeypatch.setattr(encoding, "LOCAL_FIT_ENTRIES", 0)
+    distributed = sorted(tuple(r) for r in encoding.fit_dictionary(train, cols).collect())
+    assert local == distributed
