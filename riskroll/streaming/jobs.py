@@ -51,20 +51,36 @@ def _payment_key() -> F.Column:
 
 
 def _rollup_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int) -> None:
+    """Count this batch's new payments into the per-applicant totals.
+
+    Payment keys already counted live in ``seen/batch=<id>/_day=<booking day>``, one append-only folder per
+    batch. A repeat carries the same booking time as the payment it repeats, so only the booking days
+    present in this batch are read back: partition pruning bounds the state read per batch by the batch's
+    day range, not by the whole history. Replaying a batch rewrites its own folder and ignores it when
+    reading, so replays change nothing.
+    """
     version = batch_id + 1
     seen_root = os.path.join(root, "seen")
     totals_root = os.path.join(root, "totals")
     # Payments of this batch: copies within the batch collapse to the earliest load.
     fresh = batch.groupBy(*PAYMENT_COLUMNS).agg(F.min("LOADED_AT").alias("LOADED_AT")).withColumn("_key", _payment_key())
-    seen = read_version(spark, seen_root, version - 1)
-    if seen is not None:
-        fresh = fresh.join(seen, ["_key", *PAYMENT_COLUMNS], "left_anti")
-    fresh = fresh.persist()
-    # Payments already counted: the previous version plus this batch's new payments (append-style versions).
-    new_seen = fresh.select("_key", *PAYMENT_COLUMNS)
-    write_version(new_seen if seen is None else seen.unionByName(new_seen), seen_root, version)
+    fresh = fresh.withColumn("_day", F.to_date("RECORDED_AT")).persist()
+    days = fresh.agg(F.min("_day").alias("lo"), F.max("_day").alias("hi")).first()
+    if days["lo"] is not None and _has_batches(spark, seen_root):
+        seen = (
+            spark.read.parquet(seen_root)
+            .where((F.col("batch") < batch_id) & F.col("_day").between(F.lit(days["lo"]), F.lit(days["hi"])))
+            .select("_key", *PAYMENT_COLUMNS)
+        )
+        new = fresh.join(seen, ["_key", *PAYMENT_COLUMNS], "left_anti")
+    else:
+        new = fresh
+    new = new.persist()
+    new.select("_key", *PAYMENT_COLUMNS, "_day").write.mode("overwrite").partitionBy("_day").parquet(
+        os.path.join(seen_root, f"batch={batch_id}")
+    )
     late = F.col("DAYS_ENTRY_PAYMENT") > F.col("DAYS_INSTALMENT")
-    delta = fresh.groupBy(CURR).agg(
+    delta = new.groupBy(CURR).agg(
         F.count(F.lit(1)).alias("n_payments"),
         F.count_if(late).alias("n_late"),
         F.sum(F.coalesce(F.col("AMT_PAYMENT"), F.lit(0.0))).alias("total_paid"),
@@ -82,10 +98,18 @@ def _rollup_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: in
             F.sum("total_paid").alias("total_paid"),
             F.max("last_loaded_at").alias("last_loaded_at"),
         )
-    upsert(spark, totals_root, updates, [CURR], version)
+    upsert(spark, totals_root, updates, [CURR], version, previous)
+    new.unpersist()
     fresh.unpersist()
 
 
+def _has_batches(spark: SparkSession, folder: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and any(st.getPath().getName().startswith("batch=") for st in fs.listStatus(p))
+
+
 def installments_rollup_stream(
     spark: SparkSession,
     source: str,
