@@ -19,8 +19,13 @@ INT_LADDER = [("byte", -(2**7), 2**7 - 1), ("short", -(2**15), 2**15 - 1), ("int
 FLOAT_MAX = 3.4028234663852886e38
 
 
+# Plan type names for Spark's SQL type names that differ from them.
+_PLAN_NAMES = {"tinyint": "byte", "smallint": "short", "bigint": "long"}
+
+
 def type_name(dt: T.DataType) -> str:
-    return dt.simpleString()
+    name = dt.simpleString()
+    return _PLAN_NAMES.get(name, name)
 
 
 def _kind(dt: T.DataType, lo) -> str:

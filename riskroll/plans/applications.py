@@ -107,8 +107,14 @@ def feature_auc_screen(train: DataFrame) -> DataFrame:
     long = train.select(LABEL, *[clean(train, c).cast("double").alias(c) for c in cols]).unpivot(
         [LABEL], cols, "column_name", "value"
     )
-    return roc_auc(long, LABEL, "value", ["column_name"]).select(
-        "column_name", F.col("n_rows").cast("long"), F.col("n_positive").cast("long"), "auc"
+    aucs = roc_auc(long, LABEL, "value", ["column_name"])
+    # Every numeric column gets a row, also one with no usable value (no rows, no AUC).
+    names = train.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    return names.join(aucs, "column_name", "left").select(
+        "column_name",
+        F.coalesce(F.col("n_rows"), F.lit(0)).cast("long").alias("n_rows"),
+        F.coalesce(F.col("n_positive"), F.lit(0)).cast("long").alias("n_positive"),
+        "auc",
     )
 
 

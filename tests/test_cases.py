@@ -122,6 +122,18 @@ def test_downcast_plan_ladder(spark):
     assert plan["a"] == ("byte", "cast") and plan["b"] == ("short", "cast") and plan["c"] == ("short", "cast")
     assert plan["d"] == ("int", "cast") and plan["e"] == ("float", "cast") and plan["f"] == ("float", "cast")
     assert plan["g"] == ("double", "keep") and plan["h"] == ("double", "drop")
+    from_types = {r["column_name"]: r["from_type"] for r in downcast_plan(spark, {"t": df}).collect()}
+    assert from_types["a"] == "long" and from_types["e"] == "double"
+
+
+def test_feature_auc_screen_keeps_empty_columns(spark):
+    from riskroll.plans.applications import feature_auc_screen
+
+    df = spark.createDataFrame(
+        [(1, 1, 0.9, None), (2, 0, 0.1, None), (3, 0, 0.5, None)], "SK_ID_CURR long, TARGET int, a double, b double"
+    )
+    got = {r["column_name"]: (r["n_rows"], r["n_positive"], r["auc"]) for r in feature_auc_screen(df).collect()}
+    assert got == {"a": (3, 1, 1.0), "b": (0, 0, None)}
 
 
 def test_sum_of_squares(spark):
