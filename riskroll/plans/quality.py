@@ -160,23 +160,22 @@ def exact_key_skew(tables: dict[str, DataFrame]) -> DataFrame:
     """Top five values of every key column; each top-k is a distributed take-ordered over key counts."""
     out = None
     for name, df in tables.items():
-        for col in key_columns(df.columns):
+        cols = key_columns(df.columns)
+        if not cols:
+            continue
+        total = df.agg(F.count(F.lit(1)).alias("_table_rows")).withColumn("_k", F.lit(0))
+        for col in cols:
             counts = df.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("key_value")).agg(
                 F.count(F.lit(1)).alias("n_rows")
             )
-            top = counts.orderBy(F.desc("n_rows"), F.asc("key_value")).limit(SKEW_TOP)
-            rows = df.agg(F.count(F.lit(1)).alias("_table_rows"))
-            part = (
-                top.withColumn("_k", F.lit(0))
-                .join(F.broadcast(rows.withColumn("_k", F.lit(0))), "_k")
-                .select(
-                    F.lit(name).alias("table_name"),
-                    F.lit(col).alias("column_name"),
-                    F.row_number().over(Window.orderBy(F.desc("n_rows"), F.asc("key_value"))).cast("int").alias("rank"),
-                    F.col("key_value").cast("long"),
-                    "n_rows",
-                    (F.col("n_rows") / F.col("_table_rows")).alias("share"),
-                )
+            top = counts.orderBy(F.desc("n_rows"), F.asc("key_value")).limit(SKEW_TOP).withColumn("_k", F.lit(0))
+            part = top.join(F.broadcast(total), "_k").select(
+                F.lit(name).alias("table_name"),
+                F.lit(col).alias("column_name"),
+                F.row_number().over(Window.orderBy(F.desc("n_rows"), F.asc("key_value"))).cast("int").alias("rank"),
+                F.col("key_value").cast("long"),
+                "n_rows",
+                (F.col("n_rows") / F.col("_table_rows")).alias("share"),
             )
             out = part if out is None else out.unionByName(part)
     return out

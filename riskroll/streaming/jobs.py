@@ -30,7 +30,7 @@ ARREARS_STATUSES = ["1", "2", "3", "4", "5"]
 FRESH_MONTHS = -3
 
 
-def _stream(
+def feed_stream(
     spark: SparkSession, source: str, table: str, files_per_batch: int | None, file_glob: str | None = None
 ) -> DataFrame:
     """The feed folder ``source`` as a stream of ``table`` rows; ``file_glob`` picks its files in a shared folder."""
@@ -119,7 +119,7 @@ def installments_rollup_stream(
     file_glob: str | None = None,
 ) -> DataFrame:
     """Run the payment stream to the end of the available input and return the current totals table."""
-    stream = _stream(spark, source, "installments_payments", files_per_batch, file_glob)
+    stream = feed_stream(spark, source, "installments_payments", files_per_batch, file_glob)
     query = (
         stream.writeStream.foreachBatch(lambda df, bid: _rollup_batch(spark, root, df, bid))
         .option("checkpointLocation", checkpoint)
@@ -181,7 +181,7 @@ def daily_payments_stream(
     Returns the days emitted so far together with the days still open at the end of the available input,
     computed the same way from the same feed (no more rows will arrive for them in a bounded replay).
     """
-    feed = _stream(spark, source, "installments_payments", files_per_batch, file_glob)
+    feed = feed_stream(spark, source, "installments_payments", files_per_batch, file_glob)
     feed = with_event_time(feed).withWatermark("_event_at", LATENESS)
     query = (
         _daily_payments(feed)
@@ -218,7 +218,7 @@ def bureau_flags_stream(
     files_per_batch: int | None = None,
     file_glob: str | None = None,
 ) -> DataFrame:
-    lines = _stream(spark, source, "bureau_balance", files_per_batch, file_glob)
+    lines = feed_stream(spark, source, "bureau_balance", files_per_batch, file_glob)
     flags = lines.groupBy(BUREAU).agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.max((F.col("MONTHS_BALANCE") >= FRESH_MONTHS).cast("int")).alias("HAS_FRESH_INSTALLMENT"),

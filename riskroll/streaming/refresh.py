@@ -24,7 +24,7 @@ from riskroll.plans.matrix import feature_matrix, fit_matrix_dictionaries
 from riskroll.sources.tables import APPLICANT_KEY as CURR
 from riskroll.sources.tables import BUREAU_KEY as BUREAU
 from riskroll.sources.tables import FILE_PATH, ROW_INDEX, SCHEMAS, read_table, schema_of, with_file_position
-from riskroll.streaming.jobs import _stream
+from riskroll.streaming.jobs import feed_stream
 from riskroll.streaming.tables import read_version, upsert, versions, write_version
 
 FEEDS = ("bureau", "bureau_balance", "pos_cash_balance", "credit_card_balance")
@@ -55,7 +55,7 @@ def land_feed(
         batch.write.mode("overwrite").parquet(os.path.join(landed, table, f"batch-{batch_id:012d}"))
 
     query = (
-        _stream(spark, source, table, files_per_batch, file_glob)
+        feed_stream(spark, source, table, files_per_batch, file_glob)
         .writeStream.foreachBatch(land)
         .option("checkpointLocation", os.path.join(checkpoint, table))
         .trigger(availableNow=True)
