@@ -93,3 +93,11 @@ def apply_dictionary(df: DataFrame, dictionary: DataFrame, columns: list[str] |
         return F.coalesce(F.col(f"_code_{c}"), F.lit(UNKNOWN_CODE)).cast("int").alias(c)
 
     return out.select(*[coded(c) if c in cols else F.col(c) for c in df.columns])
+
+
+def filter_by_label(df: DataFrame, dictionary: DataFrame, column: str, label: str) -> DataFrame:
+    """Rows of a coded table whose ``column`` code is the code of ``label``; none when the label is absent."""
+    code = dictionary.where((F.col("column_name") == column) & (F.col("value") == label)).select(
+        F.col("code").alias("_label_code")
+    )
+    return df.join(code, F.col(column) == F.col("_label_code"), "left_semi")

@@ -224,6 +224,20 @@ def _write_log(spark: SparkSession, trials: list[dict], log_dir: str, state_path
     )
 
 
+def best_trial(trials: DataFrame) -> DataFrame:
+    """One row: number of trials, best score rounded to 4 places, and the best trial's settings.
+
+    Ties on the score go to the earlier trial.
+    """
+    settings = F.struct(*[F.col(c) for c in SPACE])
+    order = F.struct(F.col("mean_test_score"), -F.col("trial"))
+    return trials.agg(
+        F.count(F.lit(1)).alias("n_trials"),
+        F.round(F.max("mean_test_score"), 4).alias("best_score"),
+        F.max_by(settings, order).alias("best_settings"),
+    )
+
+
 def ranked_trials(trials: DataFrame) -> DataFrame:
     order = Window.orderBy(F.desc_nulls_last("mean_test_score"))
     return trials.select("trial", *TRIAL_COLUMNS, F.rank().over(order).cast("int").alias("rank_test_score"))
