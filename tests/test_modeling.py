@@ -78,3 +78,35 @@ def test_importances_cover_predictors(run):
     top = modeling.top_features(imp.select("col", "imp")).collect()
     assert [r["rank"] for r in top] == list(range(1, len(top) + 1)) and len(top) == min(30, len(names))
     assert all(a["imp"] > b["imp"] or (a["imp"] == b["imp"] and a["col"] < b["col"]) for a, b in zip(top, top[1:]))
+
+
+def test_leaf_sums_reproduce_probabilities_and_prefixes_are_stable(spark, run):
+    from pyspark.ml.functions import vector_to_array
+
+    matrix, _ = run
+    frame = modeling.model_frame(
+        matrix.where("is_train").withColumn("label", F.col("TARGET").cast("double")),
+        [c for c in matrix.columns if c not in ("SK_ID_CURR", "TARGET", "is_train")],
+        ["SK_ID_CURR", "label"],
+    ).cache()
+    settings = modeling.BoostSettings(max_depth=3)
+    short, long = settings.estimator(6).fit(frame), settings.estimator(12).fit(frame)
+    root = work_path(spark, "leaf-test")
+    for name, model in (("short", short), ("long", long)):
+        model.write().overwrite().save(f"{root}/{name}")
+    leaves_long = modeling.leaf_values(spark, f"{root}/long", long.treeWeights)
+    margins = modeling.margins_at(long, frame, leaves_long, 12).select("SK_ID_CURR", modeling.probability(F.col("margin")).alias("p"))
+    mllib = long.transform(frame).select("SK_ID_CURR", vector_to_array("probability")[1].alias("q"))
+    worst = margins.join(mllib, "SK_ID_CURR").agg(F.max(F.abs(F.col("p") - F.col("q")))).first()[0]
+    assert worst < 1e-12
+    nodes = {
+        name: sorted(
+            tuple(r)
+            for r in spark.read.parquet(f"{root}/{name}/data")
+            .where("treeID < 6")
+            .select("treeID", "nodeData.id", "nodeData.prediction", "nodeData.split.featureIndex")
+            .collect()
+        )
+        for name in ("short", "long")
+    }
+    assert nodes["short"] == nodes["long"]
