@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -110,3 +111,19 @@ def test_leaf_sums_reproduce_probabilities_and_prefixes_are_stable(spark, run):
         for name in ("short", "long")
     }
     assert nodes["short"] == nodes["long"]
+
+
+def test_search_resumes_from_its_log(spark, run, tmp_path):
+    from riskroll.plans import search
+
+    matrix, _ = run
+    budget = search.SearchBudget(n_iter=3, n_initial=2, n_estimators=2, parallel_fits=4)
+    first = search.hyperparameter_search(spark, matrix, str(tmp_path), budget).orderBy("trial").collect()
+    assert [r["trial"] for r in first] == [0, 1, 2]
+    more = search.SearchBudget(n_iter=5, n_initial=2, n_estimators=2, parallel_fits=4)
+    second = search.hyperparameter_search(spark, matrix, str(tmp_path), more).orderBy("trial").collect()
+    assert [r["trial"] for r in second] == [0, 1, 2, 3, 4]
+    assert [tuple(r)[:-1] for r in second[:3]] == [tuple(r)[:-1] for r in first]
+    assert sorted(r["rank_test_score"] for r in second)[0] == 1
+    assert os.path.isdir(tmp_path / "best_model") and os.path.isdir(tmp_path / "GBTClassifier_cv_results.csv")
+    assert second[0]["learning_rate"] == search.random_settings(search.SEARCH_SEED, 0)["learning_rate"]
