@@ -75,7 +75,7 @@ def signed_ratio(num: Column, den: Column, zero_over_zero: Column | None = None)
 def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where NULL matches NULL; the right-hand key columns are dropped."""
     if not keys:
-        return left.crossJoin(right)
+        raise ValueError("null_safe_join needs at least one key")
     r = right.select(*[F.col(c).alias(f"__r_{c}") for c in right.columns])
     cond = None
     for k in keys:

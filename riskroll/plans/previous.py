@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskroll.functions.columns import clean, numeric_columns, string_columns
+from riskroll.functions.columns import clean, string_columns
 from riskroll.operators.encoding import apply_dictionary, fit_dictionary
 from riskroll.operators.rollups import filled_means, nunique
 from riskroll.sources.tables import APPLICANT_KEY as CURR

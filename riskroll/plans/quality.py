@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from riskroll.functions.columns import is_floating, string_columns
 from riskroll.operators.encoding import fit_dictionary
-from riskroll.operators.profiling import apply_downcast, column_profile, column_stats, downcast_plan
+from riskroll.operators.profiling import apply_downcast, column_profile, downcast_plan
 from riskroll.operators.sketches import DEFAULT_COUNTERS, frequent_values
 from riskroll.session import work_path
 from riskroll.sources.tables import APPLICANT_KEY as CURR

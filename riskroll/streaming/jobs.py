@@ -23,7 +23,7 @@ from riskroll.session import work_path
 from riskroll.sources.tables import APPLICANT_KEY as CURR
 from riskroll.sources.tables import BUREAU_KEY as BUREAU
 from riskroll.sources.tables import SCHEMAS, read_table
-from riskroll.streaming.tables import read_version, upsert, version_path, versions, write_version
+from riskroll.streaming.tables import read_version, upsert, version_path, versions
 
 LATENESS = "32 days"
 ARREARS_STATUSES = ["1", "2", "3", "4", "5"]
