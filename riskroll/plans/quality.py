@@ -49,27 +49,29 @@ def _value_text(df: DataFrame, name: str) -> F.Column:
 def null_profile(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
     """Rows, NULLs, NaNs and exact distinct values (NaN one value) of every column of every table.
 
-    NULL and NaN counts come from one aggregate per table. Distinct values come from the long form
-    (column, value): one grouped count with map-side combining, instead of one distinct aggregate per
-    column expanding every row.
+    Each table is read once in long form (column index, value as exact text): one grouped count with
+    map-side combining gives, per column, the NULL count, the NaN count and the number of distinct values.
     """
     parts = []
     for name, df in tables.items():
-        aggs = [F.count(F.lit(1)).alias("_rows")]
-        for i, f in enumerate(df.schema.fields):
-            c = F.col(f.name)
-            aggs.append(F.count_if(c.isNull()).alias(f"n{i}"))
-            aggs.append((F.count_if(F.isnan(c)) if is_floating(f.dataType) else F.lit(0)).alias(f"nan{i}"))
-        r = df.agg(*aggs).first().asDict()
+        fields = df.schema.fields
+        floating = [i for i, f in enumerate(fields) if is_floating(f.dataType)]
         long = df.select(
-            F.explode(
-                F.array(*[F.struct(F.lit(i).alias("i"), _value_text(df, f.name).alias("v")) for i, f in enumerate(df.schema.fields)])
-            ).alias("kv")
+            F.explode(F.array(*[F.struct(F.lit(i).alias("i"), _value_text(df, f.name).alias("v")) for i, f in enumerate(fields)])).alias("kv")
         ).select("kv.i", "kv.v")
-        distinct = long.where(F.col("v").isNotNull()).groupBy("i", "v").agg(F.lit(1).alias("_one"))
-        counts = {row["i"]: row["n"] for row in distinct.groupBy("i").agg(F.count(F.lit(1)).alias("n")).collect()}
-        for i, f in enumerate(df.schema.fields):
-            parts.append((name, f.name, r["_rows"], r[f"n{i}"], r[f"nan{i}"], counts.get(i, 0)))
+        per_value = long.groupBy("i", "v").agg(F.count(F.lit(1)).alias("n"))
+        is_nan = F.col("i").isin(*floating) & (F.col("v") == "NaN") if floating else F.lit(False)
+        stats = per_value.groupBy("i").agg(
+            F.sum("n").alias("rows"),
+            F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
+            F.coalesce(F.sum(F.when(is_nan, F.col("n"))), F.lit(0)).alias("nans"),
+            F.count("v").alias("distinct_values"),
+        )
+        got = {r["i"]: r for r in stats.collect()}
+        for i, f in enumerate(fields):
+            r = got.get(i)
+            parts.append((name, f.name, r["rows"] if r else 0, r["nulls"] if r else 0, r["nans"] if r else 0,
+                          r["distinct_values"] if r else 0))
     return spark.createDataFrame(
         parts, "table_name string, column_name string, rows long, nulls long, nans long, distinct_values long"
     )
