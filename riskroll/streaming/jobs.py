@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskroll.plans.installments import LATE_FEED_MICROS, PAYMENT_COLUMNS
@@ -23,7 +23,7 @@ from riskroll.session import work_path
 from riskroll.sources.tables import APPLICANT_KEY as CURR
 from riskroll.sources.tables import BUREAU_KEY as BUREAU
 from riskroll.sources.tables import SCHEMAS, read_table
-from riskroll.streaming.tables import read_version, upsert, version_path, versions
+from riskroll.streaming.tables import read_version, upsert
 
 LATENESS = "32 days"
 ARREARS_STATUSES = ["1", "2", "3", "4", "5"]
@@ -252,35 +252,78 @@ def _month_counts(pos: DataFrame) -> DataFrame:
 def pos_cash_upsert(spark: SparkSession, pos: DataFrame, root: str, stop_after: int | None = None) -> DataFrame:
     """Merge monthly batches, oldest month first, into the per-applicant arrears table.
 
-    Version ``k`` of the table holds the state after the ``k`` oldest months. Progress is the table's
-    latest finished version, so a rerun resumes at the next month and an applied month is never merged
-    twice. ``stop_after`` limits how many months this call applies (for staged runs).
+    The table is an upsert log partitioned by month: the records of month ``m`` are the applicants that
+    month touches, with their arrears over all months up to ``m``. The table as of a month is the latest
+    record of each applicant at or before it (``pos_cash_state``). All pending months are merged in one
+    distributed pass: a running window per applicant adds each month's counts to the state before it.
+    Months already in the log are never merged again, a rerun resumes after the last one, and a month's
+    partition is written with dynamic overwrite, so a replay changes nothing. ``stop_after`` limits how
+    many months this call applies (for staged runs).
     """
-    counts = _month_counts(pos).persist()
+    log = os.path.join(root, "log")
+    counts = _month_counts(pos)
     months = [r[0] for r in counts.select("MONTHS_BALANCE").distinct().orderBy("MONTHS_BALANCE").collect()]
-    done = versions(spark, root)
-    applied = done[-1] if done else 0
-    for i, month in enumerate(months[applied:], start=applied + 1):
-        if stop_after is not None and i > applied + stop_after:
-            break
-        batch = counts.where(F.col("MONTHS_BALANCE") == month).drop("MONTHS_BALANCE")
-        # The previous version is known by number: read it by path instead of listing the table.
-        previous = spark.read.parquet(version_path(root, i - 1)) if i > 1 else None
-        if previous is None:
-            updates = batch
+    applied = _applied_months(spark, log)
+    last = max(applied) if applied else None
+    todo = [m for m in months if last is None or m > last]
+    if stop_after is not None:
+        todo = todo[:stop_after]
+    if todo:
+        batch = counts.where(F.col("MONTHS_BALANCE").isin(*todo))
+        running = Window.partitionBy(CURR).orderBy("MONTHS_BALANCE").rowsBetween(Window.unboundedPreceding, 0)
+        cumulative = batch.select(
+            CURR,
+            "MONTHS_BALANCE",
+            F.sum("n_months").over(running).alias("_n_months"),
+            F.sum("n_dpd").over(running).alias("_n_dpd"),
+            F.max("max_dpd").over(running).alias("_max_dpd"),
+            F.max("max_dpd_def").over(running).alias("_max_dpd_def"),
+        )
+        if last is not None:
+            before = pos_cash_state_counts(spark, log).select(
+                CURR, *[F.col(c).alias(f"_base_{c}") for c in ("n_months", "n_dpd", "max_dpd", "max_dpd_def")]
+            )
+            cumulative = cumulative.join(before, CURR, "left")
         else:
-            both = previous.join(batch.select(CURR), CURR, "left_semi").select(
-                CURR, "n_months", "n_dpd", "max_dpd", "max_dpd_def"
-            ).unionByName(batch)
-            updates = both.groupBy(CURR).agg(
-                F.sum("n_months").alias("n_months"),
-                F.sum("n_dpd").alias("n_dpd"),
-                F.max("max_dpd").alias("max_dpd"),
-                F.max("max_dpd_def").alias("max_dpd_def"),
+            cumulative = cumulative.select(
+                "*", *[F.lit(None).cast("long").alias(f"_base_{c}") for c in ("n_months", "n_dpd", "max_dpd", "max_dpd_def")]
             )
-        upsert(spark, root, updates.select(CURR, "n_months", "n_dpd", "max_dpd", "max_dpd_def"), [CURR], i, previous)
-    counts.unpersist()
-    return dpd_stats_from_counts(read_version(spark, root))
+        records = cumulative.select(
+            CURR,
+            (F.col("_n_months") + F.coalesce("_base_n_months", F.lit(0))).alias("n_months"),
+            (F.col("_n_dpd") + F.coalesce("_base_n_dpd", F.lit(0))).alias("n_dpd"),
+            F.greatest("_max_dpd", "_base_max_dpd").cast("int").alias("max_dpd"),
+            F.greatest("_max_dpd_def", "_base_max_dpd_def").cast("int").alias("max_dpd_def"),
+            "MONTHS_BALANCE",
+        )
+        (
+            records.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("MONTHS_BALANCE")
+            .parquet(log)
+        )
+    return dpd_stats_from_counts(pos_cash_state_counts(spark, log))
+
+
+def _applied_months(spark: SparkSession, log: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(log)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(p)]
+    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("MONTHS_BALANCE="))
+
+
+def pos_cash_state_counts(spark: SparkSession, log: str, month: int | None = None) -> DataFrame:
+    """Per applicant, the latest upsert record at or before ``month`` (default: the newest)."""
+    records = spark.read.schema(
+        "SK_ID_CURR long, n_months long, n_dpd long, max_dpd int, max_dpd_def int, MONTHS_BALANCE int"
+    ).parquet(log)
+    if month is not None:
+        records = records.where(F.col("MONTHS_BALANCE") <= month)
+    latest = F.max_by(F.struct("n_months", "n_dpd", "max_dpd", "max_dpd_def"), "MONTHS_BALANCE")
+    return records.groupBy(CURR).agg(latest.alias("s")).select(CURR, "s.*")
 
 
 # ----------------------------------------------------------------------------------------------------------

@@ -115,6 +115,11 @@ def test_pos_cash_upsert_resumes_and_matches_batch(spark, sf0001):
     assert sorted(again.collect()) == sorted(staged.collect())
     final = jobs.pos_cash_upsert(spark, pos, root)
     assert sorted(final.collect()) == sorted(dpd_stats(pos).collect())
+    from riskroll.plans.pos_cash import dpd_stats_from_counts
+
+    middle = months[len(months) // 2]
+    as_of = dpd_stats_from_counts(jobs.pos_cash_state_counts(spark, os.path.join(root, "log"), middle))
+    assert sorted(as_of.collect()) == sorted(dpd_stats(pos.where(pos.MONTHS_BALANCE <= middle)).collect())
 
 
 def test_feature_refresh_equals_full_rebuild(spark, sf0001):
