@@ -126,3 +126,9 @@ def test_search_resumes_from_its_log(spark, run, tmp_path):
     assert sorted(r["rank_test_score"] for r in second)[0] == 1
     assert os.path.isdir(tmp_path / "best_model") and os.path.isdir(tmp_path / "GBTClassifier_cv_results.csv")
     assert second[0]["learning_rate"] == search.random_settings(search.SEARCH_SEED, 0)["learning_rate"]
+
+
+def test_mean_importances(spark):
+    imp = spark.createDataFrame([(0, "a", 4), (1, "a", 2), (0, "b", 0), (1, "b", 6)], "fold int, col string, imp long")
+    top = modeling.top_features(modeling.mean_importances(imp)).collect()
+    assert [(r["rank"], r["col"], r["imp"]) for r in top] == [(1, "a", 3.0), (2, "b", 3.0)]
