@@ -83,13 +83,12 @@ def income_rank(train: DataFrame) -> DataFrame:
 def minmax_scale(df: DataFrame, col: str, out: str, key: str = CURR) -> DataFrame:
     """Rescale ``col`` to [0, 1] over the whole column; NULL/NaN stay NULL, a constant column gives NULL.
 
-    The range is one aggregate row joined back on a constant key.
+    The range is one aggregate row; its two values reach the driver and enter the projection as literals.
     """
     x = clean(df, col)
-    bounds = df.agg(F.min(x).alias("_lo"), F.max(x).alias("_hi")).withColumn("_k", F.lit(0))
-    rows = df.select(key, x.alias(col)).withColumn("_k", F.lit(0))
-    joined = rows.join(F.broadcast(bounds), "_k")
-    return joined.select(key, col, minmax_scaled(F.col(col), F.col("_lo"), F.col("_hi")).alias(out))
+    r = df.agg(F.min(x).alias("lo"), F.max(x).alias("hi")).first()
+    lo, hi = F.lit(r["lo"]).cast("double"), F.lit(r["hi"]).cast("double")
+    return df.select(key, x.alias(col), minmax_scaled(x, lo, hi).alias(out))
 
 
 def income_quantiles(train: DataFrame) -> DataFrame:

@@ -165,19 +165,20 @@ def exact_key_skew(tables: dict[str, DataFrame]) -> DataFrame:
         cols = key_columns(df.columns)
         if not cols:
             continue
-        total = df.agg(F.count(F.lit(1)).alias("_table_rows")).withColumn("_k", F.lit(0))
+        # The table's row count is one number; it enters the projection as a literal.
+        total = F.lit(df.count()).cast("long")
         for col in cols:
             counts = df.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("key_value")).agg(
                 F.count(F.lit(1)).alias("n_rows")
             )
-            top = counts.orderBy(F.desc("n_rows"), F.asc("key_value")).limit(SKEW_TOP).withColumn("_k", F.lit(0))
-            part = top.join(F.broadcast(total), "_k").select(
+            top = counts.orderBy(F.desc("n_rows"), F.asc("key_value")).limit(SKEW_TOP)
+            part = top.select(
                 F.lit(name).alias("table_name"),
                 F.lit(col).alias("column_name"),
                 F.row_number().over(Window.orderBy(F.desc("n_rows"), F.asc("key_value"))).cast("int").alias("rank"),
                 F.col("key_value").cast("long"),
                 "n_rows",
-                (F.col("n_rows") / F.col("_table_rows")).alias("share"),
+                (F.col("n_rows") / total).alias("share"),
             )
             out = part if out is None else out.unionByName(part)
     return out
