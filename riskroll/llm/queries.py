@@ -8,8 +8,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskroll.llm import credentials, decontamination, near_duplicates, packing, personal_data, perspectives
-from riskroll.llm import token_counts, toxicity
+from riskroll.llm import credentials, decontamination, language_model, near_duplicates, nearest
+from riskroll.llm import packing, personal_data, perspectives, token_counts, toxicity
 from riskroll.llm.spans import counted, listed, plain_only
 from riskroll.llm.storage import read_corpus_table
 
@@ -58,13 +58,13 @@ def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def _tokenizer_file(name: str) -> bytes:
+def tokenizer_file(name: str) -> bytes:
     return Path(os.environ["TOKENIZER_DIR"], name).read_bytes()
 
 
 def unigram_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document, how many tokens a unigram model makes of it."""
-    return token_counts.token_counts(read_corpus_table(spark, base_dir, "documents"), _tokenizer_file("piece_bpe_32k.model"))
+    return token_counts.token_counts(read_corpus_table(spark, base_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
 
 
 def dialogue_perspectives(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -74,10 +74,20 @@ def dialogue_perspectives(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where each piece of each document goes in training sequences of 4,096 tokens."""
-    tokenizer = _tokenizer_file("word_bpe_49k.json").decode()
+    tokenizer = tokenizer_file("word_bpe_49k.json").decode()
     return packing.pack_documents(read_corpus_table(spark, base_dir, "documents"), tokenizer)
 
 
 def near_duplicates_of(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's class of near duplicates and its number of links to different texts."""
     return near_duplicates.near_duplicate_classes(read_corpus_table(spark, base_dir, "documents")).drop("text_hash")
+
+
+def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth embedding."""
+    return nearest.nearest_neighbours(read_corpus_table(spark, base_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How well a bigram model of all documents predicts each of them."""
+    return language_model.backoff_scores(read_corpus_table(spark, base_dir, "documents"))
