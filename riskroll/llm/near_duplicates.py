@@ -152,7 +152,7 @@ def _links(documents: DataFrame, texts: DataFrame, candidates: DataFrame) -> Dat
     bodies = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").join(wanted, same)
 
     def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(at, BLOCK) for b in batches for at in range(0, len(b), BLOCK)):  # shingles outweigh texts
             grams = pa.array([shingles(t.as_py(), SHINGLE_WORDS).tobytes() for t in batch["text"]], pa.binary())
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in ("content", "prefixes", "blocks")), grams], [*names, "grams"])
 
