@@ -28,7 +28,7 @@ THRESHOLD = 0.8
 TREES = 20
 FULL_DEPTH = 8
 RECALL = 0.995
-BLOCK = 192  # texts of one trie node compared at a time
+BLOCK = 96  # texts of one trie node compared at a time
 
 _RANDOM = np.random.default_rng(20_240_229)
 _XOR = _RANDOM.integers(0, 1 << 32, (TREES * FULL_DEPTH, 1), np.uint32)
