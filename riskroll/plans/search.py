@@ -243,11 +243,7 @@ def ranked_trials(trials: DataFrame) -> DataFrame:
     return trials.select("trial", *TRIAL_COLUMNS, F.rank().over(order).cast("int").alias("rank_test_score"))
 
 
-# The registered run keeps the trial count and fold count but caps the trees per fit: the full budget
-# (3,500 trees per fit) is far beyond a test run on MLlib.
-REGISTERED_BUDGET = SearchBudget(n_estimators=5)
-
-
 def hyperparameter_search_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole search, with its full number of trees; see the README on how long it takes."""
     matrix = feature_matrix(matrix_tables(spark, base_dir))
-    return hyperparameter_search(spark, matrix, work_path(spark, "search"), REGISTERED_BUDGET)
+    return hyperparameter_search(spark, matrix, work_path(spark, "search"), SearchBudget())

@@ -72,7 +72,9 @@ def _rollup_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: in
             .where((F.col("batch") < batch_id) & F.col("_day").between(F.lit(days["lo"]), F.lit(days["hi"])))
             .select("_key", *PAYMENT_COLUMNS)
         )
-        new = fresh.join(seen, ["_key", *PAYMENT_COLUMNS], "left_anti")
+        # Missed payments have null amounts and days, which must match as well.
+        same = [fresh[c].eqNullSafe(seen[c]) for c in PAYMENT_COLUMNS]
+        new = fresh.join(seen, [fresh["_key"] == seen["_key"], *same], "left_anti")
     else:
         new = fresh
     new = new.persist()

@@ -7,6 +7,7 @@ import tempfile
 
 import numpy as np
 import pandas as pd
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
@@ -75,6 +76,17 @@ def test_installments_rollup_resumes_without_double_counting(spark, sf0001):
     assert (got["n_payments"].values == want["n_payments"].values).all()
 
 
+def test_missed_payment_delivered_twice_counts_once(spark, sf0001):
+    table = pq.read_table(os.path.join(sf0001, "installments_payments.parquet"))
+    missed = table.filter(pc.is_null(table["AMT_PAYMENT"])).slice(0, 1)
+    folder = tempfile.mkdtemp(prefix="riskroll-feed-")
+    for name in ("part-00000.parquet", "part-00001.parquet"):
+        pq.write_table(missed, os.path.join(folder, name))
+    root = tempfile.mkdtemp(prefix="riskroll-rollup-")
+    got = jobs.installments_rollup_stream(spark, folder, root, os.path.join(root, "_checkpoint"), files_per_batch=1).collect()
+    assert [r["n_payments"] for r in got] == [1]
+
+
 def test_bureau_flags_stream_matches_batch(spark, sf0001):
     src = os.path.join(sf0001, "bureau_balance.parquet")
     folder, _ = split_feed(src, 3)
