@@ -91,6 +91,17 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
+def table_feed(spark: SparkSession, base_dir: str, name: str) -> tuple[str, str | None]:
+    """The folder and file pattern that stream a table, whether it is one file or a folder of part files."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(base_dir, name))
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(path):
+        raise FileNotFoundError(table_path(base_dir, name))
+    if files.getFileStatus(path).isDirectory():
+        return table_path(base_dir, name), None
+    return base_dir, f"{name}.parquet"
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str, with_order: bool = False) -> DataFrame:
     """Read one table; with ``with_order`` add its file path and row position in that file."""
     df = spark.read.parquet(table_path(base_dir, name))

@@ -22,7 +22,7 @@ from riskroll.plans.pos_cash import dpd_stats_from_counts
 from riskroll.session import work_path
 from riskroll.sources.tables import APPLICANT_KEY as CURR
 from riskroll.sources.tables import BUREAU_KEY as BUREAU
-from riskroll.sources.tables import SCHEMAS, read_table
+from riskroll.sources.tables import SCHEMAS, read_table, table_feed
 from riskroll.streaming.tables import read_version, upsert
 
 LATENESS = "32 days"
@@ -334,27 +334,22 @@ def pos_cash_state_counts(spark: SparkSession, log: str, month: int | None = Non
 
 def streaming_installments_rollup_query(spark: SparkSession, base_dir: str) -> DataFrame:
     root = work_path(spark, "installments_rollup")
-    return installments_rollup_stream(
-        spark, base_dir, root, os.path.join(root, "_checkpoint"), file_glob="installments_payments.parquet"
-    )
+    source, glob = table_feed(spark, base_dir, "installments_payments")
+    return installments_rollup_stream(spark, source, root, os.path.join(root, "_checkpoint"), file_glob=glob)
 
 
 def streaming_daily_payments_query(spark: SparkSession, base_dir: str) -> DataFrame:
     root = work_path(spark, "daily_payments")
+    source, glob = table_feed(spark, base_dir, "installments_payments")
     return daily_payments_stream(
-        spark,
-        base_dir,
-        os.path.join(root, "days"),
-        os.path.join(root, "_checkpoint"),
-        file_glob="installments_payments.parquet",
+        spark, source, os.path.join(root, "days"), os.path.join(root, "_checkpoint"), file_glob=glob
     )
 
 
 def streaming_bureau_balance_flags_query(spark: SparkSession, base_dir: str) -> DataFrame:
     root = work_path(spark, "bureau_balance_flags")
-    return bureau_flags_stream(
-        spark, base_dir, os.path.join(root, "flags"), os.path.join(root, "_checkpoint"), file_glob="bureau_balance.parquet"
-    )
+    source, glob = table_feed(spark, base_dir, "bureau_balance")
+    return bureau_flags_stream(spark, source, os.path.join(root, "flags"), os.path.join(root, "_checkpoint"), file_glob=glob)
 
 
 def incremental_pos_cash_upsert_query(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from riskroll.plans.matrix import feature_matrix, fit_matrix_dictionaries
 from riskroll.sources.tables import APPLICANT_KEY as CURR
 from riskroll.sources.tables import BUREAU_KEY as BUREAU
-from riskroll.sources.tables import FILE_PATH, ROW_INDEX, SCHEMAS, read_table, schema_of, with_file_position
+from riskroll.sources.tables import FILE_PATH, ROW_INDEX, SCHEMAS, read_table, schema_of, table_feed, with_file_position
 from riskroll.streaming.jobs import feed_stream
 from riskroll.streaming.tables import read_version, upsert, versions, write_version
 
@@ -118,14 +118,16 @@ def refresh_matrix(spark: SparkSession, base_dir: str, landed: str, root: str) -
 
 
 def continuous_feature_refresh(
-    spark: SparkSession, base_dir: str, feed_dir: str, root: str, files_per_batch=None, file_globs=None
+    spark: SparkSession, base_dir: str, feed_dir: str, root: str, files_per_batch=None, sources=None
 ) -> DataFrame:
-    """Land what has arrived on every feed, then refresh the matrix; safe to call again as files arrive."""
+    """Land what has arrived on every feed, then refresh the matrix; safe to call again as files arrive.
+
+    Each feed is a folder of its name in ``feed_dir``, unless ``sources`` gives its folder and file pattern.
+    """
     landed = os.path.join(root, "landed")
     for feed in FEEDS:
-        glob = (file_globs or {}).get(feed)
-        land_feed(spark, feed_dir if glob else os.path.join(feed_dir, feed), feed, landed, os.path.join(root, "_checkpoint"),
-                  files_per_batch, glob)
+        source, glob = (sources or {}).get(feed, (os.path.join(feed_dir, feed), None))
+        land_feed(spark, source, feed, landed, os.path.join(root, "_checkpoint"), files_per_batch, glob)
     return refresh_matrix(spark, base_dir, landed, root)
 
 
@@ -133,5 +135,5 @@ def continuous_feature_refresh_query(spark: SparkSession, base_dir: str) -> Data
     """Replay the history tables of ``base_dir`` as feeds and return the refreshed matrix."""
     from riskroll.session import work_path
 
-    globs = {f: f"{f}.parquet" for f in FEEDS}
-    return continuous_feature_refresh(spark, base_dir, base_dir, work_path(spark, "feature_refresh"), file_globs=globs)
+    sources = {f: table_feed(spark, base_dir, f) for f in FEEDS}
+    return continuous_feature_refresh(spark, base_dir, base_dir, work_path(spark, "feature_refresh"), sources=sources)

@@ -87,6 +87,16 @@ def test_missed_payment_delivered_twice_counts_once(spark, sf0001):
     assert [r["n_payments"] for r in got] == [1]
 
 
+def test_streaming_jobs_read_tables_of_several_files(spark, sf0001):
+    base = tempfile.mkdtemp(prefix="riskroll-tables-")
+    folder, _ = split_feed(os.path.join(sf0001, "bureau_balance.parquet"), 3)
+    os.rename(folder, os.path.join(base, "bureau_balance.parquet"))
+    one, several = (jobs.streaming_bureau_balance_flags_query(spark, d) for d in (sf0001, base))
+    assert one.count() > 0 and one.exceptAll(several).count() == 0 and several.exceptAll(one).count() == 0
+    with pytest.raises(FileNotFoundError):
+        jobs.streaming_installments_rollup_query(spark, base)
+
+
 def test_bureau_flags_stream_matches_batch(spark, sf0001):
     src = os.path.join(sf0001, "bureau_balance.parquet")
     folder, _ = split_feed(src, 3)
