@@ -1,8 +1,8 @@
 """Find benchmark passages in training documents by winnowed word fingerprints.
 
-Every window of ten consecutive words is represented by the smallest hash among its 5-grams. Neighbouring
-windows mostly share that minimum, so only the first window of each run is kept as a fingerprint. Two texts
-that share ten consecutive words therefore always share a fingerprint. Fingerprints of documents meet those of
+Every window of ten consecutive words is represented by the smallest hash among its 5-grams, the last one on
+ties. Neighbouring windows mostly share that 5-gram, so only the first window of each run is kept as a
+fingerprint. Two texts that share ten consecutive words therefore always share a fingerprint. Fingerprints of documents meet those of
 the benchmark in a join, and each match is extended over the windows that the fingerprint stands for, which
 are then compared in full.
 
@@ -37,9 +37,10 @@ def word_hashes(text: Column) -> Column:
 
 
 def _fingerprints(hashed: DataFrame) -> DataFrame:
-    """The first window of every run of windows with one minimum, and a row with start -1 for the text itself.
+    """The first window of every run that shares one smallest 5-gram, and a row with start -1 for the text itself.
 
-    ``words`` holds the words of all windows that may share the fingerprint. The steps are separate columns, and
+    Where words repeat, equal minima at different places begin new runs, so a run is never longer than the windows
+    around one 5-gram. ``words`` holds the words of all windows that may share the fingerprint. The steps are separate columns, and
     the choice of rows is an ``explode``, to keep the optimizer from merging them: the merged expression would
     be too long for the JVM to compile.
     """
@@ -48,13 +49,13 @@ def _fingerprints(hashed: DataFrame) -> DataFrame:
     grams = [f"g{i}" for i in range(GRAMS_PER_WINDOW + 1)]
     near = [f"w{i}" for i in range(WINDOW + 1)]  # the word before the window, and the window
     chosen = F.when(start < 0, F.array(F.lit(None).cast("bigint"))).when(
-        (start == 0) | (F.col("before") != F.col("minimum")), F.array("minimum")
+        (start == 0) | (F.col("before") != F.col("minimum")) | (F.col("last") == F.col("minimum")), F.array("minimum")
     )
     return (
         hashed.select("*", F.explode(_starts(F.col("n_words"), WINDOW)).alias("start"))
         .select(*own, *[F.get("words", start + (i - 1)).alias(w) for i, w in enumerate(near)])
         .select(*own, *[_mixed(near[i : i + GRAM]).alias(g) for i, g in enumerate(grams)])
-        .select(*own, F.least(*grams[:-1]).alias("before"), F.least(*grams[1:]).alias("minimum"))
+        .select(*own, F.least(*grams[:-1]).alias("before"), F.least(*grams[1:]).alias("minimum"), F.col(grams[-1]).alias("last"))
         .select(*own, F.explode(chosen).alias("fingerprint"))
         .withColumn("words", F.slice("words", F.greatest(start, F.lit(0)) + 1, WINDOW + GRAMS_PER_WINDOW - 1))
     )
