@@ -48,6 +48,7 @@ _SPELLED_PART = re.compile(r"[a-z]+|[0-9]|[ ,-]+", re.I | re.A)
 _AT = r"\s{0,3}[\[({<]\s{0,3}(?:at|@)\s{0,3}[\])}>]\s{0,3}"
 _DOT = r"\s{0,3}[\[({<]\s{0,3}(?:dot|\.)\s{0,3}[\])}>]\s{0,3}"
 _BRACKETED = re.compile(rf"(?<=[A-Za-z0-9])(?:(?P<at>{_AT})|{_DOT})(?=[A-Za-z0-9])", re.I | re.A)
+_SIGN = re.compile(r"[\[({<]\s{0,3}(?:at|@|dot|\.)\s{0,3}[\])}>]", re.I | re.A)  # in every match of the above, and quick to rule out
 _NAME = r"[A-Za-z0-9_%+-]{1,64}"
 _SPOKEN = re.compile(rf"(?<![\w.-]){_NAME}(?:(?: dot |\.){_NAME}){{0,4}}(?: at |@){_NAME}(?:(?: dot |\.){_NAME}){{1,5}}", re.I | re.A)
 _SPOKEN_PART = re.compile(r" (at|dot) ", re.I | re.A)
@@ -148,12 +149,9 @@ def _digits(source: Rewritten) -> Rewritten:
 
 
 def _signs(source: Rewritten) -> Rewritten:
-    folded = source.text.lower()
-    if "at" not in folded or ("dot" not in folded and "]" not in folded and ")" not in folded):
-        return source
-    edits = [(*m.span(), "@" if m["at"] else ".") for m in _BRACKETED.finditer(source.text)]
-    source = source.replace(edits)
-    if " dot " not in folded:
+    if _SIGN.search(source.text):
+        source = source.replace([(*m.span(), "@" if m["at"] else ".") for m in _BRACKETED.finditer(source.text)])
+    if " dot " not in source.text.lower():
         return source
     edits = []
     for m in _SPOKEN.finditer(source.text):
