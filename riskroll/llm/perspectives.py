@@ -6,7 +6,7 @@ All of it is DataFrame functions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 TURNS_PER_PART = 256
@@ -23,8 +23,9 @@ def perspectives(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
 
     A dialogue is cut into parts of 256 turn numbers, so that no row grows without bound, and one of usual
     length is a single part. Turns that share a number are ordered by role and text. Exact repeats of a turn
-    count once, null texts are empty, and null turn numbers come first. Where more rows share a part than it has
-    turn numbers, they are dealt by hash over further parts. Dialogues with only system turns give no rows.
+    count once, null texts are empty, and null turn numbers come first. Where more than 256 turns share a block of
+    turn numbers, the block is cut after every 256 turns, so that each part is an unbroken stretch of the dialogue.
+    Dialogues with only system turns give no rows.
     """
     said = turns.select(
         "conv_id",
@@ -33,16 +34,8 @@ def perspectives(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
         F.coalesce("text", F.lit("")).alias("text"),
     ).distinct()
     said = said.withColumn("block", F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(0)))
-    crowded = (
-        said.groupBy("conv_id", "block")
-        .agg(F.ceil(F.count("*") / turns_per_part).alias("shares"))
-        .where("shares > 1")
-        .select(F.col("conv_id").alias("_conv"), F.col("block").alias("_block"), "shares")
-    )
-    same = F.col("conv_id").eqNullSafe(F.col("_conv")) & (F.col("block") == F.col("_block"))
-    dealt = said.join(crowded, same, "left").withColumn(
-        "share", F.when(F.col("shares").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64("turn", "role", "text"), "shares"))
-    )
+    in_order = Window.partitionBy("conv_id", "block").orderBy("turn", "role", "text")
+    dealt = said.withColumn("share", F.floor((F.row_number().over(in_order) - 1) / turns_per_part))
     parts = dealt.groupBy("conv_id", "block", "share").agg(
         F.array_sort(F.collect_list(F.struct("turn", "role", "text"))).alias("turns")
     )
