@@ -2,7 +2,7 @@
 
 The two halves of each unit vector are quantised apart, by two small codebooks, and every pair of centroids is a
 cell. A query walks through the cells by the sum of its two centroid distances, from a heap, until the cells it
-has passed hold a given share of all vectors. The vectors in those cells are compared exactly.
+has passed hold a given share of all vectors, and enough of them for all its neighbours. The vectors in those cells are compared exactly.
 
 Cells are gathered into chunks of similar size, common cells being split, and queries into blocks, so that the
 comparison is a matrix product for each block and chunk, whatever the sizes of the cells.
@@ -107,6 +107,10 @@ def nearest_neighbours(
     for row in indexed.groupBy("cell").count().collect():
         sizes.flat[row["cell"]] = row["count"]
 
+    # A query's own id does not count, however many vectors it has.
+    copies = indexed.groupBy("vec_id").count().agg(F.max("count")).first()[0]
+    wanted = max(visited * total, k + copies)
+
     # Cells in a row share a chunk until it is full; a cell larger than a chunk is spread over several.
     first_chunk = (np.cumsum(sizes.ravel()) - sizes.ravel()) // CHUNK
     spread = -(-sizes.ravel() // CHUNK)
@@ -129,7 +133,7 @@ def nearest_neighbours(
     @F.pandas_udf("binary")
     def route(values: pd.Series) -> pd.Series:
         first, second = (_distances(h, b) for h, b in zip(_halves(_matrix(values)), books, strict=True))
-        passed = [cells_by_distance(a, b, sizes, visited * total) for a, b in zip(first, second, strict=True)]
+        passed = [cells_by_distance(a, b, sizes, wanted) for a, b in zip(first, second, strict=True)]
         return pd.Series([np.packbits(cells).tobytes() for cells in passed])
 
     asked = (
