@@ -214,45 +214,64 @@ def connected(edges: DataFrame) -> DataFrame:
         edges = moved
 
 
-def near_duplicate_classes(documents: DataFrame, recall: float = RECALL) -> DataFrame:
-    """(doc_id, text_hash, class_id, n_links, n_copies) of every row of ``documents``.
+def _classified(documents: DataFrame, recall: float) -> DataFrame:
+    """``near_duplicate_classes`` with ``content`` and ``first``: the text's shingles, and the row that leads its class.
 
-    ``class_id`` is the smallest doc_id among the rows connected by links, ``n_links`` the number of different
-    texts that share at least four fifths of this one's five-word shingles, and ``n_copies`` the number of rows
-    with the very same shingles. Case, punctuation and spacing do not tell texts apart. A text of fewer than five
-    words is one shingle. Null, empty and wordless texts are like no other: each keeps its own id as its class.
-    Null ids are kept; a class of only null ids has a null id. Other columns are ignored.
+    The leading row has the smallest doc_id, null coming last, and then the smallest text_hash.
     """
     signed = stored(_signatures(documents, prefix_depth(recall=recall)), "signatures")
     with_words = signed.where("content is not null")
-    texts = with_words.groupBy("content").agg(
-        F.min(F.struct("doc_id", "text_hash", "prefixes")).alias("one"), F.min("doc_id").alias("first_id"), F.count("*").alias("n_copies")
-    ).select("content", "one.*", "first_id", "n_copies")
-    texts = stored(texts, "distinct-texts")
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash", "prefixes")
+    texts = with_words.groupBy("content").agg(F.min(row).alias("one"), F.count("*").alias("n_copies"))
+    texts = stored(texts.select("content", "one.*", "n_copies"), "distinct-texts")
     links = stored(_links(documents, texts, _blocks(texts)), "links")
     roots = connected(links.select(F.col("content").alias("a"), F.col("first").alias("b")))
     counts = links.groupBy("content").agg(F.sum("n_links").alias("n_links"))
     placed = (
-        texts.select("content", "first_id", "n_copies")
+        texts.select("content", F.struct("unnamed", "doc_id", "text_hash").alias("own"), "n_copies")
         .join(counts, "content", "left")
         .join(roots.withColumnRenamed("node", "content"), "content", "left")
         .withColumn("root", F.coalesce("root", "content"))
     )
-    firsts = placed.groupBy("root").agg(F.min("first_id").alias("class_id"))
-    classes = placed.join(firsts, "root").select("content", "class_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), "n_copies")
+    firsts = placed.groupBy("root").agg(F.min("own").alias("first"))
+    classes = placed.join(firsts, "root").select("content", "first", "n_links", "n_copies")
     return signed.join(classes, "content", "left").select(
         "doc_id",
         "text_hash",
-        F.when(F.col("content").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
+        F.when(F.col("content").isNull(), F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("class_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         F.coalesce("n_copies", F.lit(1)).alias("n_copies"),
+        "content",
+        "first",
     )
 
 
+def near_duplicate_classes(documents: DataFrame, recall: float = RECALL) -> DataFrame:
+    """(doc_id, text_hash, class_id, n_links, n_copies) of every row of ``documents``.
+
+    ``class_id`` is the smallest doc_id among the rows connected by links, ``n_links`` the number of different
+    texts that share at least four fifths of this one's five-word shingles, and ``n_copies`` the number of rows
+    with the very same shingles. Case, punctuation and spacing do not tell texts apart. A text of fewer than five
+    words is one shingle. Null, empty and wordless texts are like no other: each keeps its own id as its class.
+    Null ids are kept; a class of only null ids has a null id. Other columns are ignored.
+    """
+    return _classified(documents, recall).drop("content", "first")
+
+
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
-    """One row of each class, that with the smallest doc_id, with the columns of ``documents``.
+    """Exactly one row of each class, with the columns of ``documents``; rows without words all stay.
 
-    Rows with a null id are kept, and so are rows without words. Rows that share the kept id stay once.
+    The row kept has the smallest doc_id, null ids coming last. If that id has several texts in the class, one of
+    them stays, and of rows with the same id and text any one. Texts that share an id but not a class do not
+    affect each other.
     """
-    dropped = near_duplicate_classes(documents).where(F.col("doc_id") != F.col("class_id")).select("doc_id").distinct()
-    return documents.join(dropped, "doc_id", "left_anti")
+    leads = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))
+    rows = _classified(documents, RECALL).where("content is not null")
+    keys = rows.groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), leads.alias("leads")).count()
+    surplus = stored(keys.where("not leads or count > 1"), "surplus-rows")
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
+    kept = documents.join(small_side(surplus), same, "left_anti")
+    repeated = surplus.where("leads")
+    if repeated.isEmpty():
+        return kept
+    return kept.unionByName(documents.join(small_side(repeated), same, "left_semi").dropDuplicates(["doc_id", "text"]))
