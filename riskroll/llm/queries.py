@@ -90,4 +90,4 @@ def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """How well a bigram model of all documents predicts each of them."""
-    return language_model.backoff_scores(read_corpus_table(spark, base_dir, "documents"))
+    return language_model.bigram_scores(read_corpus_table(spark, base_dir, "documents"))
