@@ -9,7 +9,7 @@ Sub-packages:
 
 - ``sources``: table catalogue, declared schemas, file-order positions, ingest and sinks.
 - ``functions``: column expressions (NaN handling, signed ratios) and distributed ranking / ROC AUC.
-- ``operators``: reusable steps (dictionaries, profiles, rollups, joins, sketches, quality checks).
+- ``operators``: reusable steps (dictionaries, profiles, rollups, joins, quality checks).
 - ``plans``: the named jobs that answer one question each, built from the operators.
 - ``streaming``: incremental versions of the history rollups on Structured Streaming.
 """

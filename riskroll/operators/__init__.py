@@ -1 +1 @@
-"""Reusable DataFrame steps: dictionaries, profiles, rollups, sketches and checks."""
+"""Reusable DataFrame steps: dictionaries, profiles, rollups and checks."""

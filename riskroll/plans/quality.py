@@ -12,7 +12,6 @@ from pyspark.sql import types as T
 from riskroll.functions.columns import is_floating, string_columns
 from riskroll.operators.encoding import fit_dictionary
 from riskroll.operators.profiling import apply_downcast, column_profile, downcast_plan
-from riskroll.operators.sketches import DEFAULT_COUNTERS, frequent_values
 from riskroll.session import work_path
 from riskroll.sources.tables import APPLICANT_KEY as CURR
 from riskroll.sources.tables import BUREAU_KEY as BUREAU
@@ -184,20 +183,17 @@ def exact_key_skew(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def heavy_hitter_keys(tables: dict[str, DataFrame], share: float = HEAVY_SHARE, k: int = DEFAULT_COUNTERS) -> DataFrame:
-    """Key values holding at least ``share`` of their table's rows, found with bounded-memory counters."""
+def heavy_hitter_keys(tables: dict[str, DataFrame], share: float = HEAVY_SHARE) -> DataFrame:
+    """Key values holding at least ``share`` of their table's rows, with their exact number of rows."""
     out = None
     for name, df in tables.items():
         cols = key_columns(df.columns)
         if not cols:
             continue
-        long = df.select(*cols).unpivot([], cols, "column_name", "key_value").withColumn("table_name", F.lit(name))
-        summary = frequent_values(long, ["table_name", "column_name"], "key_value", k)
-        rows = summary.where(F.col("key_value").isNull()).select("table_name", "column_name", F.col("rows").alias("_n"))
-        found = summary.where(F.col("key_value").isNotNull()).join(rows, ["table_name", "column_name"])
-        hits = found.where(F.col("count") >= share * F.col("_n") - F.col("_n") / (k + 1)).select(
-            "table_name", "column_name", "key_value", F.col("count").alias("est_rows")
-        )
+        long = df.select(*[F.col(c).cast("long").alias(c) for c in cols]).unpivot([], cols, "column_name", "key_value")
+        counts = long.where("key_value is not null").groupBy("column_name", "key_value").agg(F.count("*").alias("est_rows"))
+        hits = counts.crossJoin(F.broadcast(df.agg(F.count("*").alias("_n")))).where(F.col("est_rows") >= share * F.col("_n"))
+        hits = hits.select(F.lit(name).alias("table_name"), "column_name", "key_value", "est_rows")
         out = hits if out is None else out.unionByName(hits)
     return out
 

@@ -97,6 +97,12 @@ def test_heavy_hitters_against_exact_counts(spark, sf001):
                     assert key not in got
 
 
+def test_heavy_hitters_are_counted_exactly_among_many_keys(spark):
+    keys = spark.range(60_000).union(spark.range(2_000).selectExpr("7L")).coalesce(1).toDF("SK_ID_CURR")
+    got = quality.heavy_hitter_keys({"loans": keys}).collect()
+    assert [tuple(r) for r in got] == [("loans", "SK_ID_CURR", 7, 2_001)]
+
+
 def exact_auc(y: np.ndarray, s: np.ndarray) -> float | None:
     pos, neg = s[y == 1], s[y != 1]
     if len(pos) == 0 or len(neg) == 0:
