@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskroll.llm import credentials, decontamination, language_model, near_duplicates, nearest
+from riskroll.llm import compression, credentials, decontamination, language_model, licenses, merkle, near_duplicates, nearest
 from riskroll.llm import packing, personal_data, perspectives, token_counts, toxicity
 from riskroll.llm.spans import counted, listed, plain_only
 from riskroll.llm.storage import read_corpus_table
@@ -91,3 +92,48 @@ def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """How well a bigram model of all documents predicts each of them."""
     return language_model.bigram_scores(read_corpus_table(spark, base_dir, "documents"))
+
+
+def document_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A Merkle proof for every document, and whether it still holds after a third of the texts were altered."""
+    columns = ["doc_id", "source", "lang", "n_chars"]
+    documents = read_corpus_table(spark, base_dir, "documents")
+    altered = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, F.lit(False))
+    now = F.when(altered, F.translate("text", licenses.UPPER, licenses.UPPER.lower())).otherwise(F.col("text"))
+    leaves = documents.select(
+        "doc_id", "lang", merkle.row_digest(*map(F.col, columns), F.col("text")).alias("leaf"),
+        merkle.row_digest(*map(F.col, columns), now).alias("leaf_now"),
+    )
+    proven = merkle.manifest(leaves, leaf="leaf", group="lang", order="doc_id")
+    proven = proven.withColumn("folded_root", merkle.folded(F.col("leaf_now"), F.col("proof")))
+    return proven.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(merkle.siblings(F.col("proof")), 256).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document, where plain licence phrases stand, and all licences that it names."""
+    found = licenses.with_licenses(read_corpus_table(spark, base_dir, "documents")).select("doc_id", "n_words", "license_spans")
+    spans = F.col("license_spans")
+    phrases = F.filter(spans, lambda s: s["phrase"])
+
+    def labels(of):
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(of, lambda s: s["label"]))), ",")
+
+    return found.select(
+        "doc_id", "n_words", F.size(phrases).cast("long").alias("n_base"),
+        F.array_min(F.transform(phrases, lambda s: s["first"])).alias("first_word"),
+        F.array_max(F.transform(phrases, lambda s: s["first"])).alias("last_word"),
+        labels(phrases).alias("base_labels"), labels(spans).alias("labels"),
+        F.coalesce(F.array_max(F.transform(spans, lambda s: s["confidence"])), F.lit(0.0)).alias("score"),
+    )
+
+
+def vector_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every embedding as four bytes, with its error and that of all embeddings with its label."""
+    coded, books = compression.compress(read_corpus_table(spark, base_dir, "embeddings").select("vec_id", "embedding", "label"))
+    entries = ",".join(str(x) for book in books for x in book.ravel().tolist())
+    return compression.with_group_error(coded.select("vec_id", "label", "code", "error"), "label", "label_error").select(
+        "vec_id", "code", "error", "label_error", F.lit(hashlib.sha256(entries.encode()).hexdigest()).alias("codebooks_sha256")
+    )
