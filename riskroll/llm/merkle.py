@@ -14,9 +14,12 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskroll.llm.storage import stored
+from riskroll.llm.storage import small_side, stored
 
 RUN = 8
+# Paths of at most about 3 KB each, so that a broadcast stays within tens of megabytes. Where there are more, no
+# ancestor is shared by more than a small part of all nodes, as a node has at most eight below it.
+FEW_PATHS = 20_000
 LINKS = "array<struct<before: string, after: string>>"
 
 
@@ -133,8 +136,8 @@ def manifest(rows: DataFrame, leaf: str, group: str, order: str) -> DataFrame:
     for _ in range(math.ceil(math.log2(height))):
         paths = stored(paths, "merkle-paths")
         reached = paths.select("run").distinct()
-        further = paths.toDF("run", "more", "ancestor").join(reached, "run", "left_semi")
-        paths = paths.join(further, "run", "left").select(
+        further = stored(paths.toDF("run", "more", "ancestor").join(reached, "run", "left_semi"), "merkle-ancestors")
+        paths = paths.join(small_side(further, FEW_PATHS), "run", "left").select(
             "node", F.concat("links", F.coalesce("more", F.array().cast(LINKS))).alias("links"), F.coalesce("ancestor", "run").alias("run")
         )
 
