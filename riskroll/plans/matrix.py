@@ -47,26 +47,28 @@ def feature_matrix(
 
     Without ``dictionaries``, ``application_train``, ``bureau_balance`` and ``previous_application`` must
     carry file positions so the dictionaries can be fitted. With ``applicants`` (a DataFrame of
-    SK_ID_CURR), only those applicants' rows are built; their values equal those of a full build.
+    SK_ID_CURR), only those applicants' rows are built; their values equal those of a full build. One of the two
+    application tables may be absent.
     """
     dictionaries = dictionaries or fit_matrix_dictionaries(tables)
-    train = tables["application_train"]
-    test = tables["application_test"]
+    roots = {n: tables[n] for n in ("application_train", "application_test") if n in tables}
     bureau = tables["bureau"]
     balance = tables["bureau_balance"]
     histories = {n: tables[n] for n in ("pos_cash_balance", "credit_card_balance", "previous_application")}
     if applicants is not None:
         keys = applicants.select(CURR).distinct()
-        train, test, bureau = (t.join(keys, CURR, "left_semi") for t in (train, test, bureau))
+        roots = {n: t.join(keys, CURR, "left_semi") for n, t in roots.items()}
+        bureau = bureau.join(keys, CURR, "left_semi")
         balance = balance.join(bureau.select(BUREAU).distinct(), BUREAU, "left_semi")
         histories = {n: t.join(keys, CURR, "left_semi") for n, t in histories.items()}
-    cols = data_columns_of(train)
-    strings = string_columns(train.select(*cols))
-    coded_train = fill_missing(apply_dictionary(train.select(*cols), dictionaries["application"], strings))
-    coded_test = fill_missing(apply_dictionary(test.select(*data_columns_of(test)), dictionaries["application"], strings))
-    apps = coded_train.withColumn(IS_TRAIN, F.lit(True)).unionByName(
-        coded_test.withColumn(IS_TRAIN, F.lit(False)), allowMissingColumns=True
-    )
+    apps = None
+    for name, root in roots.items():
+        flat = root.select(*data_columns_of(root))
+        coded = fill_missing(apply_dictionary(flat, dictionaries["application"], string_columns(flat)))
+        coded = coded.withColumn(IS_TRAIN, F.lit(name == "application_train"))
+        apps = coded if apps is None else apps.unionByName(coded, allowMissingColumns=True)
+    if LABEL not in apps.columns:
+        apps = apps.withColumn(LABEL, F.lit(None).cast("int"))
     rollups = [
         (pos_cash_features(histories["pos_cash_balance"]), SUFFIXES[0]),
         (credit_card_features(histories["credit_card_balance"]), SUFFIXES[1]),
