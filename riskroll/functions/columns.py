@@ -56,6 +56,13 @@ def filled(df: DataFrame, name: str, value=MISSING) -> Column:
     return F.coalesce(clean(df, name).cast("double"), F.lit(float(value)))
 
 
+def filled_sql(name: str, kind: str, value=MISSING) -> str:
+    """``filled`` as SQL text, for tables of many columns: building a column object takes many calls to the JVM."""
+    x = f"CAST(`{name}` AS DOUBLE)"
+    present = f"NULLIF({x}, DOUBLE('NaN'))" if kind in ("float", "double") else x
+    return f"COALESCE({present}, DOUBLE({value}))"
+
+
 def signed_ratio(num: Column, den: Column, zero_over_zero: Column | None = None) -> Column:
     """``num / den`` where a non-zero numerator over 0 is infinity with the numerator's sign.
 

@@ -1,11 +1,9 @@
 """Distributed ranking: prefix sums within groups, average ranks, positions and exact ROC AUC.
 
-A window ordered within one large group runs in a single task, which does not scale when a group holds a
-large share of the rows (five folds, two classes, a handful of contract types). ``prefix_sums`` instead
-splits every group into value buckets cut at the group's approximate quantiles. Each bucket is summed on
-its own, bucket totals are turned into offsets (at most ``buckets`` rows per group) and added back. Buckets
-depend only on the data, so a recomputed partition gets the same answer. Rows with equal values are
-collapsed by an aggregate first, so ties cost nothing.
+A window ordered within one large group runs in a single task, which does not scale when a group holds a large share of
+the rows (five folds, two classes, a handful of contract types). ``prefix_sums`` instead sorts all rows by range over
+the tasks. Each task sums its own part of a group, and the parts before it are added from one total for each task and
+group. Rows with equal values are collapsed by an aggregate first, so ties cost nothing.
 """
 
 from __future__ import annotations
@@ -14,60 +12,30 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskroll.functions.columns import null_safe_join
+from riskroll.session import work_path
 
-DEFAULT_BUCKETS = 64
-# Groups up to this many rows are ordered by one window task each; larger groups are bucketed.
-WINDOW_GROUP_ROWS = 2_000_000
 _GROUP = "_rank_group"
 
 
-def _with_group(df: DataFrame, by: list[str]) -> tuple[DataFrame, list[str]]:
-    if by:
-        return df, list(by)
-    return df.withColumn(_GROUP, F.lit(0)), [_GROUP]
-
-
-def prefix_sums(
-    df: DataFrame,
-    by: list[str],
-    order: list[str],
-    measures: list[str],
-    buckets: int = DEFAULT_BUCKETS,
-) -> DataFrame:
+def prefix_sums(df: DataFrame, by: list[str], order: list[str], measures: list[str]) -> DataFrame:
     """For each row add ``<m>_before``: the sum of ``m`` over rows of its ``by`` group ordered strictly before.
 
-    ``df`` must hold one row per distinct ``by`` + ``order`` combination, and the first ``order`` column
-    must be numeric (it cuts the buckets). NULL groups are groups of their own. Group sizes are counted
-    first: when every group fits one task, a single ordered window does the work; otherwise groups are
-    cut into buckets as described above.
+    ``df`` must hold one row per distinct ``by`` + ``order`` combination. NULL groups are groups of their own. The
+    sorted rows are written to the session's work folder: which task a row belongs to must not change afterwards.
     """
-    df, keys = _with_group(df, by)
-    largest = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0] or 0
-    if largest <= WINDOW_GROUP_ROWS:
-        ahead = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        out = df.select("*", *[F.coalesce(F.sum(m).over(ahead), F.lit(0)).alias(f"{m}_before") for m in measures])
-        return out.drop(_GROUP) if not by else out
-    lead = order[0]
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = df.groupBy(*keys).agg(
-        F.percentile_approx(F.col(lead).cast("double"), probs, 10 * buckets).alias("_bounds")
-    )
-    t = null_safe_join(df, bounds, keys, "inner").withColumn(
-        "_bucket", F.size(F.filter("_bounds", lambda b: b < F.col(lead).cast("double")))
-    ).drop("_bounds")
-    local = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    t = t.select("*", *[F.coalesce(F.sum(m).over(local), F.lit(0)).alias(f"_{m}_local") for m in measures])
-    totals = t.groupBy(*keys, "_bucket").agg(*[F.sum(m).alias(f"_{m}_tot") for m in measures])
-    ahead = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *keys, "_bucket", *[F.coalesce(F.sum(f"_{m}_tot").over(ahead), F.lit(0)).alias(f"_{m}_off") for m in measures]
-    )
-    out = null_safe_join(t, offsets, keys + ["_bucket"], "inner")
-    out = out.select(
-        *[c for c in df.columns],
-        *[(F.col(f"_{m}_off") + F.col(f"_{m}_local")).alias(f"{m}_before") for m in measures],
+    keys = list(by) or [_GROUP]
+    grouped = df if by else df.withColumn(_GROUP, F.lit(0))
+    path = work_path(df.sparkSession, "ranked")
+    grouped.repartitionByRange(*keys, *order).withColumn("_task", F.spark_partition_id()).write.parquet(path)
+    placed = df.sparkSession.read.parquet(path)
+    own = Window.partitionBy(*keys, "_task").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    summed = placed.select("*", *[F.coalesce(F.sum(m).over(own), F.lit(0)).alias(f"_{m}_own") for m in measures])
+    totals = placed.groupBy(*keys, "_task").agg(*[F.sum(m).alias(f"_{m}_all") for m in measures])
+    earlier = Window.partitionBy(*keys).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*keys, "_task", *[F.coalesce(F.sum(f"_{m}_all").over(earlier), F.lit(0)).alias(f"_{m}_offset") for m in measures])
+    return null_safe_join(summed, offsets, [*keys, "_task"]).select(
+        *df.columns, *[(F.col(f"_{m}_offset") + F.col(f"_{m}_own")).alias(f"{m}_before") for m in measures]
     )
-    return out.drop(_GROUP) if not by else out
 
 
 def average_rank(df: DataFrame, value: str, by: list[str] | None = None, out: str = "rank") -> DataFrame:
@@ -87,7 +55,7 @@ def average_rank(df: DataFrame, value: str, by: list[str] | None = None, out: st
 def positions(df: DataFrame, order: list[str], by: list[str] | None = None, out: str = "position") -> DataFrame:
     """Add ``out``: the 0-based position of each row within ``by`` ordered by ``order``.
 
-    ``order`` must identify rows uniquely within a group; its first column must be numeric.
+    ``order`` must identify rows uniquely within a group.
     """
     by = list(by or [])
     t = df.withColumn("_one", F.lit(1))

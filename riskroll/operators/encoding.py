@@ -1,9 +1,8 @@
 """Category dictionaries: number each string column's values by first appearance, then code tables with them.
 
-A dictionary is a DataFrame ``(column_name, value, code)``, written once to the session's checkpoint folder
-when fitted. Codes follow the value's first position in file
-order, so they match a reader that walks the file top to bottom, and test data coded with the training
-dictionary gets the same numbers. NULL and unseen values get -1.
+A dictionary is a table ``(column_name, value, code)``, written once to the session's work folder when fitted. Codes
+follow the value's first position in file order, so they match a reader that walks the file top to bottom, and test data
+coded with the training dictionary gets the same numbers. NULL and unseen values get -1.
 """
 
 from __future__ import annotations
@@ -13,86 +12,43 @@ from pyspark.sql import functions as F
 
 from riskroll.functions.columns import string_columns
 from riskroll.functions.ranking import positions
-from riskroll.session import ensure_checkpoint_dir
+from riskroll.session import work_path
 from riskroll.sources.tables import POSITION
 
 UNKNOWN_CODE = -1
-# Dictionaries up to this many entries per column are inlined as a map lookup; larger ones are joined.
-INLINE_ENTRIES = 5_000
-# Up to this many distinct (column, value) pairs, codes are assigned on the driver from one collect.
-LOCAL_FIT_ENTRIES = 100_000
 
 
 def fit_dictionary(df: DataFrame, columns: list[str] | None = None, order: str = POSITION) -> DataFrame:
     """Dictionary of ``columns`` (default: every string column) ordered by first appearance in ``order``.
 
-    Distinct values with their first position are aggregated first (map-side). When their counted number
-    is small, codes are assigned on the driver from that one collect; otherwise codes come from the
-    distributed ranking helper and the dictionary is written to the checkpoint folder.
+    Distinct values with their first position are aggregated first (map-side), then numbered by position; values
+    with the same position go by their text.
     """
     spark = df.sparkSession
     cols = columns if columns is not None else string_columns(df)
-    schema = "column_name string, value string, code int"
     if not cols:
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], "column_name string, value string, code int")
     long = df.unpivot([order], cols, "column_name", "value").where(F.col("value").isNotNull())
-    first = long.groupBy("column_name", "value").agg(F.min(order).alias("_first")).persist()
-    try:
-        if first.count() <= LOCAL_FIT_ENTRIES:
-            rows = sorted(first.collect(), key=lambda r: (r["column_name"], r["_first"], r["value"]))
-            entries, counters = [], {}
-            for r in rows:
-                code = counters.get(r["column_name"], 0)
-                counters[r["column_name"]] = code + 1
-                entries.append((r["column_name"], r["value"], code))
-            return spark.createDataFrame(entries, schema)
-        coded = positions(first, ["_first"], by=["column_name"], out="code")
-        dictionary = coded.select("column_name", "value", F.col("code").cast("int").alias("code"))
-        # A fitted dictionary is reused by every coding join; write it once to the checkpoint folder.
-        ensure_checkpoint_dir(spark)
-        return dictionary.checkpoint(eager=True)
-    finally:
-        first.unpersist()
-
-
-def dictionary_sizes(dictionary: DataFrame) -> dict[str, int]:
-    """Entries per column; one row per column reaches the driver."""
-    return {r["column_name"]: r["n"] for r in dictionary.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
+    first = long.groupBy("column_name", "value").agg(F.min(order).alias("_first"))
+    coded = positions(first, ["_first", "value"], by=["column_name"], out="code")
+    # Every column to be coded joins the dictionary; as a file its size is known, so Spark can broadcast a small one.
+    path = work_path(spark, "dictionary")
+    coded.select("column_name", "value", F.col("code").cast("int").alias("code")).coalesce(1).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def apply_dictionary(df: DataFrame, dictionary: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Replace each dictionary column of ``df`` by its int code; NULL and values not in the dictionary get -1.
+    """Replace each of ``columns`` (default: every string column) by its int code.
 
-    Dictionary sizes are counted first. A column whose dictionary is small is coded by a map lookup in a
-    plain projection (no join, no shuffle); a column with a larger dictionary is joined to its slice of
-    the dictionary through a shuffle join.
+    NULL and values that the dictionary doesn't hold for the column get -1. Columns not in ``df`` are ignored.
     """
-    sizes = dictionary_sizes(dictionary)
-    cols = [c for c in (columns if columns is not None else list(sizes)) if c in df.columns]
-    inline = [c for c in cols if sizes.get(c, 0) <= INLINE_ENTRIES]
-    joined = [c for c in cols if c not in inline]
-    maps: dict[str, tuple[list, list]] = {c: ([], []) for c in inline}
-    if inline:
-        for r in dictionary.where(F.col("column_name").isin(inline)).collect():
-            maps[r["column_name"]][0].append(r["value"])
-            maps[r["column_name"]][1].append(r["code"])
+    cols = [c for c in (columns if columns is not None else string_columns(df)) if c in df.columns]
     out = df
-    for c in joined:
-        slice_ = dictionary.where(F.col("column_name") == c).select(
-            F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"_code_{c}")
-        )
-        out = out.join(slice_, F.col(c) == F.col(f"_v_{c}"), "left").drop(f"_v_{c}")
-
-    def coded(c):
-        if c in maps:
-            keys, codes = maps[c]
-            if not keys:
-                return F.lit(UNKNOWN_CODE).alias(c)
-            lookup = F.map_from_arrays(F.lit(keys), F.lit(codes))
-            return F.coalesce(F.try_element_at(lookup, F.col(c)), F.lit(UNKNOWN_CODE)).cast("int").alias(c)
-        return F.coalesce(F.col(f"_code_{c}"), F.lit(UNKNOWN_CODE)).cast("int").alias(c)
-
-    return out.select(*[coded(c) if c in cols else F.col(c) for c in df.columns])
+    for i, c in enumerate(cols):
+        entries = dictionary.where(F.col("column_name") == c).selectExpr(f"value AS _v{i}", f"code AS _code{i}")
+        out = out.join(entries, F.expr(f"`{c}` = _v{i}"), "left")
+    codes = {c: f"COALESCE(_code{i}, {UNKNOWN_CODE}) AS `{c}`" for i, c in enumerate(cols)}
+    return out.selectExpr(*[codes.get(c, f"`{c}`") for c in df.columns])
 
 
 def filter_by_label(df: DataFrame, dictionary: DataFrame, column: str, label: str) -> DataFrame:

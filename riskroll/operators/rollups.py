@@ -9,12 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskroll.functions.columns import MISSING, filled, numeric_columns
+from riskroll.functions.columns import MISSING, filled_sql, numeric_columns
 
 
 def filled_means(df: DataFrame, exclude=(), fill=MISSING) -> list[Column]:
     """``avg`` of every numeric column not in ``exclude``, NULL/NaN counted as ``fill``; names kept."""
-    return [F.avg(filled(df, c, fill)).alias(c) for c in numeric_columns(df, exclude)]
+    types = dict(df.dtypes)
+    return [F.expr(f"avg({filled_sql(c, types[c], fill)}) AS `{c}`") for c in numeric_columns(df, exclude)]
 
 
 def nunique_with_null(col: str) -> Column:

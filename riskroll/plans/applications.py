@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskroll.functions.columns import MISSING, clean, is_floating, is_numeric, numeric_columns, string_columns
+from riskroll.functions.columns import MISSING, clean, filled_sql, numeric_columns, string_columns
 from riskroll.functions.ranking import average_rank, minmax_scaled, roc_auc, roc_auc_from_counts
 from riskroll.operators.encoding import apply_dictionary, fit_dictionary
 from riskroll.sources.tables import APPLICANT_KEY as CURR
@@ -32,16 +32,18 @@ def encode_applications(test: DataFrame, dictionary: DataFrame) -> DataFrame:
     return apply_dictionary(test.select(*cols), dictionary, string_columns(test.select(*cols)))
 
 
-def fill_missing(df: DataFrame, value=MISSING) -> DataFrame:
-    """Replace NULL and NaN in every numeric column with ``value`` cast to the column's type."""
-    out = []
-    for f in df.schema.fields:
-        if is_numeric(f.dataType):
-            src = clean(df, f.name) if is_floating(f.dataType) else F.col(f.name)
-            out.append(F.coalesce(src, F.lit(value).cast(f.dataType)).alias(f.name))
-        else:
-            out.append(F.col(f.name))
-    return df.select(*out)
+def fill_missing(df: DataFrame, value=MISSING, exclude=()) -> DataFrame:
+    """Replace NULL and NaN in every numeric column not in ``exclude`` with ``value`` cast to the column's type."""
+    numeric = numeric_columns(df, exclude)
+
+    def column(name: str, kind: str) -> str:
+        if name not in numeric:
+            return f"`{name}`"
+        if kind in ("float", "double"):
+            return f"CAST({filled_sql(name, kind, value)} AS {kind}) AS `{name}`"
+        return f"COALESCE(`{name}`, CAST({value} AS {kind})) AS `{name}`"
+
+    return df.selectExpr(*[column(name, kind) for name, kind in df.dtypes])
 
 
 def unseen_test_categories(train: DataFrame, test: DataFrame) -> DataFrame:

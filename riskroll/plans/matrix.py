@@ -63,12 +63,11 @@ def feature_matrix(
         histories = {n: t.join(keys, CURR, "left_semi") for n, t in histories.items()}
     apps = None
     for name, root in roots.items():
-        flat = root.select(*data_columns_of(root))
-        coded = fill_missing(apply_dictionary(flat, dictionaries["application"], string_columns(flat)))
-        coded = coded.withColumn(IS_TRAIN, F.lit(name == "application_train"))
-        apps = coded if apps is None else apps.unionByName(coded, allowMissingColumns=True)
+        flat = root.selectExpr(*[f"`{c}`" for c in data_columns_of(root)], f"{name == 'application_train'} AS {IS_TRAIN}")
+        apps = flat if apps is None else apps.unionByName(flat, allowMissingColumns=True)
     if LABEL not in apps.columns:
         apps = apps.withColumn(LABEL, F.lit(None).cast("int"))
+    apps = fill_missing(apply_dictionary(apps, dictionaries["application"]), exclude=(LABEL,))
     rollups = [
         (pos_cash_features(histories["pos_cash_balance"]), SUFFIXES[0]),
         (credit_card_features(histories["credit_card_balance"]), SUFFIXES[1]),
@@ -77,7 +76,7 @@ def feature_matrix(
     ]
     matrix = star_join(apps, CURR, rollups)
     first = [CURR, LABEL, IS_TRAIN]
-    return matrix.select(*first, *[c for c in matrix.columns if c not in first])
+    return matrix.selectExpr(*[f"`{c}`" for c in (*first, *[c for c in matrix.columns if c not in first])])
 
 
 def matrix_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:

@@ -1,35 +1,30 @@
 """Hyper-parameter search for the boosted trees, scored by stratified k-fold ROC AUC.
 
-The first ``n_initial`` trials are seeded random draws; later trials are proposed from the trial log with
-Parzen estimators (Bergstra et al., 2011): the best quarter of the trials and the rest each get a kernel
-density per dimension, and from a seeded pool of random candidates the ones with the highest density ratio
-are tried next. Proposals come in small batches so that the folds of several trials train side by side.
-The trial log holds at most ``n_iter`` rows, so proposals are computed on the driver; all fitting and
-scoring runs on Spark.
-
-After every trial the whole log is rewritten (Parquet for resuming, CSV for reading) and the best score so
-far is reported. A rerun with the same log folder resumes after the last finished trial. At the end the
-best settings are refitted on all training rows.
+The first ``n_initial`` trials are seeded random draws. After that, a Gaussian process is fitted to the scores so far,
+and of a seeded pool of random settings the one with the highest expected improvement is tried next. The log holds one
+row for each trial, so this runs on the driver; all fitting and scoring runs on Spark, on rows that are binned once.
+
+After every trial the whole log is written anew beside the last one, which stays readable until then. A rerun with the
+same log folder goes on after the last finished trial, and within a trial after its last finished step. At the end the
+best settings are fitted on all training rows.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-import os
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskroll.functions.ranking import roc_auc
-from riskroll.plans.matrix import IS_TRAIN, feature_matrix, matrix_tables, predictor_columns
-from riskroll.plans.modeling import FOLD_SEED, N_FOLDS, model_frame, sized_checkpoint, stratified_folds
-from riskroll.session import work_path
+from riskroll.operators.trees import TreeSettings
+from riskroll.plans.boosting import TREES, scores, train, tree_row
+from riskroll.plans.matrix import feature_matrix, matrix_tables
+from riskroll.plans.modeling import N_FOLDS, BinnedRows, binned_rows, run_path
+from riskroll.sources.files import finished, publish
 from riskroll.sources.sinks import write_trial_log
 from riskroll.sources.tables import APPLICANT_KEY as CURR
 from riskroll.sources.tables import LABEL
@@ -53,10 +48,8 @@ SPACE = {
     "min_split_gain": (1e-5, 0.1, "log-uniform"),
 }
 SEARCH_SEED = 2018
-GOOD_SHARE = 0.25
-POOL = 256
-BATCH = 5
-TRIAL_COLUMNS = list(SPACE) + ["mean_test_score"]
+POOL = 2000  # random settings that each guided trial is chosen from
+TRIAL_COLUMNS = [*SPACE, "mean_test_score"]
 
 
 @dataclass(frozen=True)
@@ -65,7 +58,6 @@ class SearchBudget:
     n_initial: int = 30
     n_estimators: int = 3500
     folds: int = N_FOLDS
-    parallel_fits: int = 8
 
 
 def _unit(seed: int, trial: int, dim: int) -> float:
@@ -96,132 +88,110 @@ def random_settings(seed: int, trial: int) -> dict:
     return {name: _from_unit(name, _unit(seed, trial, d)) for d, name in enumerate(SPACE)}
 
 
-def propose(trials: list[dict], seed: int, trial: int, k: int) -> list[dict]:
-    """``k`` proposals with the highest good/bad Parzen density ratio among a seeded candidate pool."""
-    done = sorted(trials, key=lambda t: -t["mean_test_score"])
-    n_good = max(1, int(math.ceil(GOOD_SHARE * len(done))))
-    good, bad = done[:n_good], done[n_good:] or done[:1]
-    pool = [random_settings(seed + 1, trial * POOL + j) for j in range(POOL)]
-    names = list(SPACE)
-
-    def units(rows):
-        return np.array([[_to_unit(n, r[n]) for n in names] for r in rows])
-
-    g, b, c = units(good), units(bad), units(pool)
-    width = max(0.05, 1.0 / math.sqrt(len(done)))
-
-    def log_density(points, centres):
-        d = (points[:, None, :] - centres[None, :, :]) / width
-        per_dim = np.log(np.mean(np.exp(-0.5 * d**2), axis=1) + 1e-300)
-        return per_dim.sum(axis=1)
-
-    score = log_density(c, g) - log_density(c, b)
-    best = np.argsort(-score, kind="stable")[:k]
-    return [pool[i] for i in best]
-
-
-def estimator(settings: dict, n_estimators: int) -> GBTClassifier:
-    """MLlib boosted trees for one trial's settings.
+def expected_improvement(tried: np.ndarray, results: np.ndarray, pool: np.ndarray) -> np.ndarray:
+    """How much each point of ``pool`` is expected to raise the best result, under a Gaussian process.
 
-    Depth is capped so that a level-wise tree has no more leaves than ``num_leaves``; row sampling is on
-    only when ``subsample_freq`` is positive; ``scale_pos_weight`` weights the positive rows. The child
-    weight and L1/L2 settings have no MLlib counterpart and only steer the search.
+    Points lie in the unit cube. The process has a Matern 5/2 kernel; its length scale and noise are those, of a small
+    grid, under which the results are likeliest.
     """
-    depth = max(1, min(int(settings["max_depth"]), int(math.ceil(math.log2(settings["num_leaves"])))))
-    return GBTClassifier(
-        featuresCol="features",
-        labelCol="label",
-        weightCol="weight",
-        maxIter=n_estimators,
-        maxDepth=depth,
-        stepSize=min(1.0, float(settings["learning_rate"])),
-        subsamplingRate=float(settings["subsample"]) if settings["subsample_freq"] > 0 else 1.0,
-        featureSubsetStrategy=str(float(settings["colsample_bytree"])),
-        minInstancesPerNode=int(settings["min_child_samples"]),
-        seed=int(settings["random_state"]),
-    )
+    level, spread = results.mean(), results.std() or 1.0
+    y = (results - level) / spread
+
+    def kernel(a: np.ndarray, b: np.ndarray, scale: float) -> np.ndarray:
+        r = np.sqrt(5 * np.maximum(((a[:, None] - b[None]) ** 2).sum(2), 0)) / scale
+        return (1 + r + r * r / 3) * np.exp(-r)
+
+    fits = []
+    for scale in (0.1, 0.2, 0.4, 0.8, 1.6, 3.2):
+        for noise in (1e-4, 1e-2, 1e-1):
+            root = np.linalg.cholesky(kernel(tried, tried, scale) + noise * np.eye(len(y)))
+            solved = np.linalg.solve(root, y)
+            fits.append((-0.5 * solved @ solved - np.log(np.diag(root)).sum(), scale, root, solved))
+    _, scale, root, solved = max(fits, key=lambda f: f[0])
+    across = np.linalg.solve(root, kernel(tried, pool, scale))
+    mean, deviation = across.T @ solved, np.sqrt(np.maximum(1 - (across**2).sum(0), 1e-12))
+    z = (mean - y.max()) / deviation
+    below = 0.5 * (1 + np.vectorize(math.erf)(z / math.sqrt(2)))
+    return spread * deviation * (z * below + np.exp(-z * z / 2) / math.sqrt(2 * math.pi))
+
+
+def propose(trials: list[dict], seed: int, trial: int) -> dict:
+    """The settings to try next, after the results in ``trials``; one without a score teaches nothing."""
+    scored = [t for t in trials if t["mean_test_score"] is not None]
+    pool = [random_settings(seed + 1, trial * POOL + j) for j in range(POOL)]
+    if len(scored) < 2:
+        return pool[0]
 
+    def points(rows: list[dict]) -> np.ndarray:
+        return np.array([[_to_unit(name, row[name]) for name in SPACE] for row in rows])
 
-def _fit_score(frame: DataFrame, settings: dict, fold: int, n_estimators: int) -> tuple[float | None, int]:
-    fit_rows = frame.where(F.col("fold") != fold)
-    valid = frame.where(F.col("fold") == fold)
-    model = estimator(settings, n_estimators).fit(fit_rows)
-    scored = model.transform(valid).select("label", vector_to_array("probability")[1].alias("p"))
-    r = roc_auc(scored, "label", "p").first()
-    return r["auc"], r["n_rows"]
+    results = np.array([t["mean_test_score"] for t in scored])
+    return pool[int(expected_improvement(points(scored), results, points(pool)).argmax())]
 
 
-def _weighted(results: list[tuple]) -> float:
-    pairs = [(a, n) for a, n in results if a is not None]
-    return sum(a * n for a, n in pairs) / sum(n for _, n in pairs) if pairs else float("nan")
+def tree_settings(settings: dict) -> TreeSettings:
+    """A trial's settings by the names that the trees use."""
+    return TreeSettings(
+        learning_rate=settings["learning_rate"], max_depth=settings["max_depth"], num_leaves=settings["num_leaves"],
+        reg_alpha=settings["reg_alpha"], reg_lambda=settings["reg_lambda"], min_split_gain=settings["min_split_gain"],
+        min_child_weight=settings["min_child_weight"], min_child_samples=settings["min_child_samples"],
+        subsample=settings["subsample"], subsample_freq=settings["subsample_freq"], colsample=settings["colsample_bytree"],
+        scale_pos_weight=settings["scale_pos_weight"], seed=settings["random_state"],
+    )
 
 
-def _training_frame(spark: SparkSession, matrix: DataFrame, k: int) -> tuple[DataFrame, list[str]]:
-    predictors = predictor_columns(matrix)
-    train = matrix.where(F.col(IS_TRAIN))
-    labelled = train.join(stratified_folds(train, k, FOLD_SEED), CURR).withColumn("label", F.col(LABEL).cast("double"))
-    return sized_checkpoint(model_frame(labelled, predictors, [CURR, "fold", "label"])), predictors
+def fold_aucs(spark: SparkSession, binned: BinnedRows, labels: DataFrame, s: TreeSettings, n_trees: int, path: str) -> dict[int, float | None]:
+    """The validation AUC of each fold's model after all its trees."""
+    folds = sorted(binned.sizes)
+    trees, _ = train(spark, binned.boosting(folds, s), n_trees, None, path)
+    held_out = scores(binned.train, trees, {f: binned.start(f) for f in folds}, s.max_depth, CURR, own_fold=True)
+    found = roc_auc(held_out.join(labels, CURR), LABEL, "score", ["fold"]).collect()
+    return dict.fromkeys(folds) | {r["fold"]: r["auc"] for r in found}
 
 
 def hyperparameter_search(
     spark: SparkSession, matrix: DataFrame, log_dir: str, budget: SearchBudget = SearchBudget(), seed: int = SEARCH_SEED
 ) -> DataFrame:
     """Run (or resume) the search; returns the trial log with ranks."""
-    frame, _ = _training_frame(spark, matrix, budget.folds)
-    state_path = os.path.join(log_dir, "trials.parquet")
-    trials: list[dict] = []
-    try:
-        trials = [r.asDict() for r in spark.read.parquet(state_path).orderBy("trial").collect()]
-    except Exception:
-        trials = []
-    pool = ThreadPoolExecutor(max_workers=budget.parallel_fits)
-
-    def run(batch: list[tuple[int, dict]]) -> None:
-        jobs = {}
-        for trial, settings in batch:
-            w = float(settings["scale_pos_weight"])
-            weighted = frame.withColumn("weight", F.when(F.col("label") == 1.0, F.lit(w)).otherwise(F.lit(1.0)))
-            for f in range(budget.folds):
-                jobs[(trial, f)] = pool.submit(_fit_score, weighted, settings, f, budget.n_estimators)
-        for trial, settings in batch:
-            score = _weighted([jobs[(trial, f)].result() for f in range(budget.folds)])
-            trials.append({"trial": trial, **settings, "mean_test_score": score})
-            _write_log(spark, trials, log_dir, state_path)
-
-    while len(trials) < budget.n_iter:
-        start = len(trials)
-        if start < budget.n_initial:
-            batch = [(t, random_settings(seed, t)) for t in range(start, min(budget.n_initial, budget.n_iter))]
-        else:
-            k = min(BATCH, budget.n_iter - start)
-            batch = list(zip(range(start, start + k), propose(trials, seed, start, k)))
-        run(batch)
-    pool.shutdown()
-    best = max(trials, key=lambda t: (t["mean_test_score"], -t["trial"]))
-    final = frame.withColumn(
-        "weight", F.when(F.col("label") == 1.0, F.lit(float(best["scale_pos_weight"]))).otherwise(F.lit(1.0))
-    )
-    estimator(best, budget.n_estimators).fit(final).write().overwrite().save(os.path.join(log_dir, "best_model"))
-    return ranked_trials(spark.read.parquet(state_path))
-
-
-def _write_log(spark: SparkSession, trials: list[dict], log_dir: str, state_path: str) -> None:
-    schema = (
-        "trial int, learning_rate double, num_leaves int, max_depth int, min_child_weight double, "
-        "min_child_samples int, subsample double, subsample_freq int, colsample_bytree double, random_state int, "
-        "reg_lambda double, reg_alpha double, scale_pos_weight double, min_split_gain double, mean_test_score double"
-    )
-    names = ["trial", *TRIAL_COLUMNS]
-    df = spark.createDataFrame([tuple(t[n] for n in names) for t in trials], schema)
-    df.write.mode("overwrite").parquet(state_path)
-    write_trial_log(ranked_trials(spark.read.parquet(state_path)), log_dir, "GBTClassifier")
-    best = max(trials, key=lambda t: (t["mean_test_score"], -t["trial"]))
-    log.info(
-        "trials %d, best AUC %.4f, settings %s",
-        len(trials),
-        round(best["mean_test_score"], 4),
-        {k: best[k] for k in SPACE},
-    )
+    binned = binned_rows(spark, matrix, f"{log_dir}/rows", budget.folds)
+    labels = spark.read.parquet(f"{log_dir}/rows/rows").select(CURR, F.col("label").alias(LABEL))
+    trials = read_trials(spark, log_dir, budget.n_iter)
+    for trial in range(len(trials), budget.n_iter):
+        settings = random_settings(seed, trial) if trial < budget.n_initial else propose(trials, seed, trial)
+        aucs = fold_aucs(spark, binned, labels, tree_settings(settings), budget.n_estimators, f"{log_dir}/trial={trial}")
+        measured = [(auc, binned.sizes[f][0]) for f, auc in aucs.items() if auc is not None]
+        mean = sum(a * n for a, n in measured) / sum(n for _, n in measured) if measured else None
+        trials.append({"trial": trial, **settings, "fold_auc": [aucs[f] for f in sorted(aucs)], "mean_test_score": mean})
+        _write_log(spark, trials, log_dir)
+    finished_log = spark.read.parquet(_log_path(log_dir, len(trials)))
+    best = best_trial(finished_log).first()["best_settings"].asDict()
+    model, path = budget.folds, f"{log_dir}/best_model"
+    trees, _ = train(spark, binned.boosting([model], tree_settings(best)), budget.n_estimators, None, f"{path}-steps")
+    publish(spark.createDataFrame([tree_row(model, i, t) for i, t in enumerate(trees[model])], TREES).coalesce(1), path)
+    return ranked_trials(finished_log)
+
+
+def _log_path(log_dir: str, n_trials: int) -> str:
+    return f"{log_dir}/log/trials={n_trials}"
+
+
+def read_trials(spark: SparkSession, log_dir: str, most: int) -> list[dict]:
+    """The trials of the longest log that was written to its end; none if there is no log yet."""
+    for n in range(most, 0, -1):
+        if finished(spark, _log_path(log_dir, n)):
+            return [r.asDict() for r in spark.read.parquet(_log_path(log_dir, n)).orderBy("trial").collect()]
+    return []
+
+
+def _write_log(spark: SparkSession, trials: list[dict], log_dir: str) -> None:
+    types = {"int": "int"}
+    columns = ", ".join(f"{name} {types.get(prior, 'double')}" for name, (_, _, prior) in SPACE.items())
+    names = ["trial", *SPACE, "fold_auc", "mean_test_score"]
+    table = spark.createDataFrame([tuple(t[n] for n in names) for t in trials], f"trial int, {columns}, fold_auc array<double>, mean_test_score double")
+    publish(table.coalesce(1), _log_path(log_dir, len(trials)))
+    write_trial_log(ranked_trials(spark.read.parquet(_log_path(log_dir, len(trials)))), log_dir, "boosted_trees")
+    best = best_trial(table).first()
+    log.info("trials %d, best AUC %s, settings %s", best["n_trials"], best["best_score"], best["best_settings"].asDict())
 
 
 def best_trial(trials: DataFrame) -> DataFrame:
@@ -246,4 +216,4 @@ def ranked_trials(trials: DataFrame) -> DataFrame:
 def hyperparameter_search_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole search, with its full number of trees; see the README on how long it takes."""
     matrix = feature_matrix(matrix_tables(spark, base_dir))
-    return hyperparameter_search(spark, matrix, work_path(spark, "search"), SearchBudget())
+    return hyperparameter_search(spark, matrix, run_path(spark, base_dir, "search", SearchBudget()), SearchBudget())

@@ -163,17 +163,20 @@ def test_positions_unchanged_by_repartition(spark):
     assert a == b and sorted(v for (g, _), v in a.items() if g == 0) == list(range(334))
 
 
-def test_bucketed_ranking_matches_single_window(spark, monkeypatch):
-    import riskroll.functions.ranking as ranking
-
+def test_ranking_over_many_tasks(spark):
     df = spark.range(3000).select((F.col("id") * 7919 % 997).cast("double").alias("v"), (F.col("id") % 2).alias("g"))
-    expected = {(r["g"], r["v"], r["rank"]) for r in average_rank(df, "v", ["g"]).collect()}
-    labels = df.select("g", "v", (F.col("v") > 500).cast("int").alias("y"))
-    auc_expected = roc_auc(labels, "y", "v", ["g"]).collect()
-    monkeypatch.setattr(ranking, "WINDOW_GROUP_ROWS", 10)
-    got = {(r["g"], r["v"], r["rank"]) for r in average_rank(df, "v", ["g"]).collect()}
-    assert got == expected
-    assert sorted(roc_auc(labels, "y", "v", ["g"]).collect()) == sorted(auc_expected)
+    labels = df.select("g", "v", (F.hash("v") % 3 == 0).cast("int").alias("y"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # keep each sorted range a task of its own
+    try:
+        ranked = average_rank(df, "v", ["g"], "rank").toPandas()
+        aucs = {r["g"]: r["auc"] for r in roc_auc(labels, "y", "v", ["g"]).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert (ranked["rank"] == ranked.groupby("g")["v"].rank()).all()
+    for g, rows in labels.toPandas().groupby("g"):
+        ranks, hits = rows["v"].rank(), (rows["y"] == 1)
+        n, p = len(rows), int(hits.sum())
+        assert aucs[g] == pytest.approx((ranks[hits].sum() - p * (p + 1) / 2) / (p * (n - p)), abs=1e-12)
 
 
 def test_ingest_quarantines_null_keys_and_counts_nans(spark, tmp_path):
@@ -200,13 +203,16 @@ def test_ingest_quarantines_null_keys_and_counts_nans(spark, tmp_path):
         ingest_raw_tables(spark, {"bureau_balance": wrong}, str(tmp_path / "again"))
 
 
-def test_distributed_dictionary_fit_matches_local(spark, sf001, monkeypatch):
-    import riskroll.operators.encoding as encoding
+def test_dictionary_matches_a_walk_through_the_file(spark, sf001):
     from riskroll.sources.tables import read_table, with_file_position
 
     train = with_file_position(read_table(spark, sf001, "application_train", with_order=True))
     cols = ["NAME_INCOME_TYPE", "ORGANIZATION_TYPE", "OCCUPATION_TYPE"]
-    local = sorted(tuple(r) for r in encoding.fit_dictionary(train, cols).collect())
-    monkeypatch.setattr(encoding, "LOCAL_FIT_ENTRIES", 0)
-    distributed = sorted(tuple(r) for r in encoding.fit_dictionary(train, cols).collect())
-    assert local == distributed
+    walked = {c: {} for c in cols}
+    for row in train.orderBy(POSITION).select(cols).collect():
+        for c in cols:
+            if row[c] is not None:
+                walked[c].setdefault(row[c], len(walked[c]))
+    assert {(r["column_name"], r["value"], r["code"]) for r in fit_dictionary(train, cols).collect()} == {
+        (c, v, i) for c in cols for v, i in walked[c].items()
+    }

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-import os
+from dataclasses import replace
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from riskroll.functions.ranking import roc_auc
-from riskroll.plans import modeling
+from riskroll.operators.trees import TreeSettings
+from riskroll.plans import boosting, modeling, saved_model, search
 from riskroll.plans.blending import harmonic_rank_blend, mean_blend
 from riskroll.plans.matrix import feature_matrix, matrix_tables
 from riskroll.session import work_path
 
-SMALL = modeling.BoostSettings(max_trees=24, first_chunk=12, patience=6, max_depth=3)
+# The smallest tables hold few rows, so leaves may be small too.
+SMALL = modeling.BoostSettings(TreeSettings(max_depth=3, min_child_samples=3, min_child_weight=0.1), max_trees=60, patience=30)
 
 
 @pytest.fixture(scope="module")
@@ -80,54 +83,81 @@ def test_importances_cover_predictors(run):
     assert all(a["imp"] > b["imp"] or (a["imp"] == b["imp"] and a["col"] < b["col"]) for a, b in zip(top, top[1:]))
 
 
-def test_leaf_sums_reproduce_probabilities_and_prefixes_are_stable(spark, run):
-    from pyspark.ml.functions import vector_to_array
+def test_stopped_run_goes_on_with_the_same_result(spark, run, monkeypatch):
+    matrix, whole = run
+    root, write_step, written = work_path(spark, "cv-stopped"), boosting._write_step, []
 
-    matrix, _ = run
-    frame = modeling.model_frame(
-        matrix.where("is_train").withColumn("label", F.col("TARGET").cast("double")),
-        [c for c in matrix.columns if c not in ("SK_ID_CURR", "TARGET", "is_train")],
-        ["SK_ID_CURR", "label"],
-    ).cache()
-    settings = modeling.BoostSettings(max_depth=3)
-    short, long = settings.estimator(6).fit(frame), settings.estimator(12).fit(frame)
-    root = work_path(spark, "leaf-test")
-    for name, model in (("short", short), ("long", long)):
-        model.write().overwrite().save(f"{root}/{name}")
-    leaves_long = modeling.leaf_values(spark, f"{root}/long", long.treeWeights)
-    margins = modeling.margins_at(long, frame, leaves_long, 12).select("SK_ID_CURR", modeling.probability(F.col("margin")).alias("p"))
-    mllib = long.transform(frame).select("SK_ID_CURR", vector_to_array("probability")[1].alias("q"))
-    worst = margins.join(mllib, "SK_ID_CURR").agg(F.max(F.abs(F.col("p") - F.col("q")))).first()[0]
-    assert worst < 1e-12
-    nodes = {
-        name: sorted(
-            tuple(r)
-            for r in spark.read.parquet(f"{root}/{name}/data")
-            .where("treeID < 6")
-            .select("treeID", "nodeData.id", "nodeData.prediction", "nodeData.split.featureIndex")
-            .collect()
-        )
-        for name in ("short", "long")
-    }
-    assert nodes["short"] == nodes["long"]
+    def stop_after_one(*args):
+        if written:
+            raise KeyboardInterrupt
+        written.append(args)
+        write_step(*args)
 
+    monkeypatch.setattr(boosting, "_write_step", stop_after_one)
+    with pytest.raises(KeyboardInterrupt):
+        modeling.cross_validate(spark, matrix, SMALL, root=root)
+    monkeypatch.setattr(boosting, "_write_step", write_step)
+    resumed = modeling.cross_validate(spark, matrix, SMALL, root=root)
+    assert sorted(map(tuple, resumed.curve.collect())) == sorted(map(tuple, whole.curve.collect()))
+    assert sorted(map(tuple, resumed.test_predictions.collect())) == sorted(map(tuple, whole.test_predictions.collect()))
+
+
+def test_rows_in_several_partitions_grow_the_same_trees(spark, run, monkeypatch):
+    matrix, whole = run
+    monkeypatch.setattr(modeling, "PARTITION_ROWS", 30)
+    settings = replace(SMALL, max_trees=2)
+    spread = modeling.cross_validate(spark, matrix, settings, root=work_path(spark, "cv-spread"))
+    trees = {}
+    for cv in (spread, whole):
+        rows = spark.read.parquet(f"{cv.root}/steps/first=0").where("number < 2").drop("auc").orderBy("model", "number").collect()
+        trees[cv.root] = [tuple(r) for r in rows]
+    assert trees[spread.root] == trees[whole.root]
+    both = spread.curve.join(whole.curve.toDF("fold", "iteration", "expected", "_"), ["fold", "iteration"]).collect()
+    assert len(both) == 10 and all(r["valid_auc"] == pytest.approx(r["expected"], abs=1e-12) for r in both)
 
-def test_search_resumes_from_its_log(spark, run, tmp_path):
-    from riskroll.plans import search
 
+def test_search_resumes_from_its_log(spark, run, tmp_path):
     matrix, _ = run
-    budget = search.SearchBudget(n_iter=3, n_initial=2, n_estimators=2, parallel_fits=4)
+    budget = search.SearchBudget(n_iter=2, n_initial=2, n_estimators=2)
     first = search.hyperparameter_search(spark, matrix, str(tmp_path), budget).orderBy("trial").collect()
-    assert [r["trial"] for r in first] == [0, 1, 2]
-    more = search.SearchBudget(n_iter=5, n_initial=2, n_estimators=2, parallel_fits=4)
-    second = search.hyperparameter_search(spark, matrix, str(tmp_path), more).orderBy("trial").collect()
-    assert [r["trial"] for r in second] == [0, 1, 2, 3, 4]
-    assert [tuple(r)[:-1] for r in second[:3]] == [tuple(r)[:-1] for r in first]
+    # An unfinished log, as left by a run that was killed while writing, is passed over.
+    (tmp_path / "log" / "trials=3").mkdir()
+    assert len(search.read_trials(spark, str(tmp_path), 3)) == 2
+    (tmp_path / "log" / "trials=3").rmdir()
+    second = search.hyperparameter_search(spark, matrix, str(tmp_path), replace(budget, n_iter=4)).orderBy("trial").collect()
+    assert [r["trial"] for r in second] == [0, 1, 2, 3]
+    assert [tuple(r)[:-1] for r in second[:2]] == [tuple(r)[:-1] for r in first]
     assert sorted(r["rank_test_score"] for r in second)[0] == 1
-    assert os.path.isdir(tmp_path / "best_model") and os.path.isdir(tmp_path / "GBTClassifier_cv_results.csv")
     assert second[0]["learning_rate"] == search.random_settings(search.SEARCH_SEED, 0)["learning_rate"]
 
 
+def test_guided_search_beats_random_draws():
+    def quality(point):  # a smooth hill in three dimensions
+        return float(np.exp(-4 * ((point - np.array([0.3, 0.7, 0.5])) ** 2).sum()))
+
+    rng, wins = np.random.default_rng(1), 0
+    for _ in range(10):
+        tried = rng.random((8, 3))
+        results = np.array([quality(p) for p in tried])
+        for _ in range(12):
+            pool = rng.random((300, 3))
+            best = pool[search.expected_improvement(tried, results, pool).argmax()]
+            tried, results = np.vstack([tried, best]), np.append(results, quality(best))
+        wins += results.max() > max(quality(p) for p in rng.random((20, 3)))
+    assert wins >= 9
+
+
+def test_saved_model_scores_from_files_alone(spark, sf0001):
+    tables, path = matrix_tables(spark, sf0001), work_path(spark, "model")
+    saved_model.fit_and_save(spark, tables, 5, SMALL.trees, path)
+    told = {n: tables[n] for n in saved_model.SCORED_TABLES}
+    scores = {r["SK_ID_CURR"]: r["score"] for r in saved_model.score_applicants(spark, path, told).collect()}
+    assert len(scores) == tables["application_test"].count() and all(0 < p < 1 for p in scores.values())
+    some = tables["application_test"].orderBy("SK_ID_CURR").limit(3)
+    alone = saved_model.score_applicants(spark, path, told | {"application_test": some}).collect()
+    assert len(alone) == 3 and all(r["score"] == scores[r["SK_ID_CURR"]] and r["n_trees"] == 5 for r in alone)
+
+
 def test_mean_importances(spark):
     imp = spark.createDataFrame([(0, "a", 4), (1, "a", 2), (0, "b", 0), (1, "b", 6)], "fold int, col string, imp long")
     top = modeling.top_features(modeling.mean_importances(imp)).collect()
