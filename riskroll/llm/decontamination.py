@@ -196,5 +196,6 @@ def without_benchmark_text(documents: DataFrame, benchmark: DataFrame) -> DataFr
         .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
         .distinct()
     )
-    same = F.col("_id").eqNullSafe(F.col("doc_id")) & (F.col("_hash") == F.xxhash64("text"))
+    # Columns are named through their tables, as documents may have columns of any name.
+    same = leaked["_id"].eqNullSafe(documents["doc_id"]) & (leaked["_hash"] == F.xxhash64(documents["text"]))
     return documents.join(leaked, same, "left_anti")

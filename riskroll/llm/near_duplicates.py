@@ -269,7 +269,8 @@ def without_near_duplicates(documents: DataFrame) -> DataFrame:
     rows = _classified(documents, RECALL).where("content is not null")
     keys = rows.groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), leads.alias("leads")).count()
     surplus = stored(keys.where("not leads or count > 1"), "surplus-rows")
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
+    # Columns are named through their tables, as documents may have columns of any name.
+    same = documents["doc_id"].eqNullSafe(surplus["_id"]) & (F.xxhash64(documents["text"]) == surplus["_hash"])
     kept = documents.join(small_side(surplus), same, "left_anti")
     repeated = surplus.where("leads")
     if repeated.isEmpty():
