@@ -13,19 +13,8 @@ from riskroll.llm.queries import tokenizer_file
 from riskroll.llm.storage import read_corpus_table, stored
 
 
-# Texts reach Python in batches, and each worker holds a few of them; by default one may have 10,000 texts or 64 MB.
-BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "500", "spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
-
-
-def hand_over_little(spark: SparkSession) -> None:
-    """Keep Python workers small for the rest of the session."""
-    for name, value in BATCHES.items():
-        spark.conf.set(name, value)
-
-
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that the classifier, fitted on the labelled ones, scores below one half."""
-    hand_over_little(spark)
     labels = read_corpus_table(spark, base_dir, "labels").select("doc_id", "toxic")
     labelled = read_corpus_table(spark, base_dir, "documents").select("doc_id", "text").join(labels, "doc_id")
     score = "toxicity"
@@ -37,7 +26,6 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    hand_over_little(spark)
     return near_duplicates.without_near_duplicates(docs)
 
 
@@ -48,13 +36,11 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """All documents, with personal data replaced by its kind."""
-    hand_over_little(spark)
     return personal_data.mask_personal_data(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Where each piece of each document goes in the training sequences."""
-    hand_over_little(spark)
     return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json").decode())
 
 
