@@ -176,6 +176,22 @@ def bureau_status_as_of(balance: DataFrame, month: int = -12) -> DataFrame:
     )
 
 
+def status_roll_rates(balance: DataFrame) -> DataFrame:
+    """How often loans move from one status to another between two consecutive months.
+
+    A loan's state in a month is its worst arrears digit; without one, closed goes before unknown. Repeated and
+    conflicting lines are reduced to one state per loan and month first, so no loan has more rows than months.
+    """
+    status = F.upper("STATUS")
+    standing = F.when(status.isin(*"012345"), F.concat(F.lit("2"), status)).when(status == "C", "1C").when(status == "X", "0X")
+    states = balance.groupBy(BUREAU, "MONTHS_BALANCE").agg(F.substring(F.max(standing), 2, 1).alias("from_state"))
+    states = states.where("from_state IS NOT NULL")
+    ahead = Window.partitionBy(BUREAU).orderBy("MONTHS_BALANCE")
+    following = F.when(F.lead("MONTHS_BALANCE").over(ahead) == F.col("MONTHS_BALANCE") + 1, F.lead("from_state").over(ahead))
+    moves = states.withColumn("to_state", following).where("to_state IS NOT NULL").groupBy("from_state", "to_state").agg(F.count("*").alias("n_moves"))
+    return moves.withColumn("share", F.col("n_moves") / F.sum("n_moves").over(Window.partitionBy("from_state")))
+
+
 def dedupe_balance_feed(balance: DataFrame) -> DataFrame:
     return balance.groupBy(BUREAU, "MONTHS_BALANCE", "STATUS").agg(F.count(F.lit(1)).alias("n_copies"))
 
@@ -273,6 +289,10 @@ def dedupe_balance_feed_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def status_roll_rates_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    return status_roll_rates(read_table(spark, base_dir, "bureau_balance"))
+
+
 def top_exposure_applicants_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return top_exposure_applicants(read_table(spark, base_dir, "bureau"))
 

@@ -79,13 +79,16 @@ def feature_matrix(
     return matrix.selectExpr(*[f"`{c}`" for c in (*first, *[c for c in matrix.columns if c not in first])])
 
 
-def matrix_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
-    ordered = ("application_train", "bureau_balance", "previous_application")
-    names = ordered + ("application_test", "bureau", "pos_cash_balance", "credit_card_balance")
+ORDERED = ("application_train", "bureau_balance", "previous_application")  # dictionaries are fitted on these
+
+
+def matrix_tables(spark: SparkSession, base_dir: str, ordered: bool = False) -> dict[str, DataFrame]:
+    """The tables of the matrix, with file positions where they are needed or, with ``ordered``, everywhere."""
     out = {}
-    for n in names:
-        df = read_table(spark, base_dir, n, with_order=n in ordered)
-        out[n] = with_file_position(df) if n in ordered else df
+    for n in (*ORDERED, "application_test", "bureau", "pos_cash_balance", "credit_card_balance"):
+        placed = ordered or n in ORDERED
+        df = read_table(spark, base_dir, n, with_order=placed)
+        out[n] = with_file_position(df) if placed else df
     return out
 
 

@@ -214,18 +214,18 @@ def fit_history_dictionaries(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def debug_sample(tables: dict[str, DataFrame], n: int = DEBUG_ROWS) -> dict[str, DataFrame]:
-    """The first ``n`` rows of each table in file order, each table cut on its own.
+def first_rows(df: DataFrame, n: int) -> DataFrame:
+    """The first ``n`` rows of a table with file positions.
 
-    Tables must carry file positions. Rows past position ``n`` in their file can never be among the first
-    ``n``, so they are filtered before the distributed take-ordered.
+    Rows past position ``n`` in their file can never be among them, so they are filtered before the distributed
+    take-ordered.
     """
-    out = {}
-    for name, df in tables.items():
-        early = df.where(F.col("_row_index") < n)
-        kept = early.orderBy("_position").limit(n)
-        out[name] = kept.select(*data_columns_of(df))
-    return out
+    return df.where(F.col("_row_index") < n).orderBy("_position").limit(n)
+
+
+def debug_sample(tables: dict[str, DataFrame], n: int = DEBUG_ROWS) -> dict[str, DataFrame]:
+    """The first ``n`` rows of each table in file order, each table cut on its own. Tables must carry file positions."""
+    return {name: first_rows(df, n).select(*data_columns_of(df)) for name, df in tables.items()}
 
 
 def debug_sample_report(spark: SparkSession, samples: dict[str, DataFrame], out_dir: str) -> DataFrame:
