@@ -192,6 +192,31 @@ def status_roll_rates(balance: DataFrame) -> DataFrame:
     return moves.withColumn("share", F.col("n_moves") / F.sum("n_moves").over(Window.partitionBy("from_state")))
 
 
+def vintage_arrears_curve(bureau: DataFrame, balance: DataFrame) -> DataFrame:
+    """Per year of opening and months since the first status line, the share of loans that have ever been in arrears.
+
+    A loan counts up to the age of its last line. Each loan adds at most three changes to the counts (it appears,
+    falls into arrears, ends), and running sums over the ages turn these into the curve.
+    """
+    month, arrears = F.col("MONTHS_BALANCE"), F.col("STATUS").isin(*"12345")
+    ages = balance.groupBy(BUREAU).agg(
+        (F.max(month) - F.min(month) + 1).alias("ended"), (F.min(F.when(arrears, month)) - F.min(month)).alias("fell")
+    )
+    opened = bureau.select(BUREAU, F.floor(-F.col("DAYS_CREDIT") / 365).cast("int").alias("vintage")).distinct()
+    loans = opened.join(ages, BUREAU)
+    change = "STRUCT({} AS age, {} AS loans, {} AS ever)".format
+    changes = loans.selectExpr("vintage", "INLINE(ARRAY({}, {}, {}))".format(
+        change("0", "1", "0"), change("ended", "-1", "-INT(fell IS NOT NULL)"), change("COALESCE(fell, 0)", "0", "INT(fell IS NOT NULL)")
+    ))
+    changes = changes.groupBy("vintage", "age").agg(F.sum("loans").alias("loans"), F.sum("ever").alias("ever"))
+    whole = changes.groupBy("vintage").agg(F.max("age").alias("end")).selectExpr("vintage", "EXPLODE(SEQUENCE(0, end - 1)) AS age")
+    so_far = Window.partitionBy("vintage").orderBy("age").rowsBetween(Window.unboundedPreceding, 0)
+    counts = whole.join(changes, ["vintage", "age"], "left").select(
+        "vintage", "age", F.sum(F.coalesce("loans", F.lit(0))).over(so_far).alias("n_loans"), F.sum(F.coalesce("ever", F.lit(0))).over(so_far).alias("n_ever")
+    )
+    return counts.withColumn("share_ever", F.col("n_ever") / F.col("n_loans"))
+
+
 def dedupe_balance_feed(balance: DataFrame) -> DataFrame:
     return balance.groupBy(BUREAU, "MONTHS_BALANCE", "STATUS").agg(F.count(F.lit(1)).alias("n_copies"))
 
@@ -293,6 +318,10 @@ def status_roll_rates_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return status_roll_rates(read_table(spark, base_dir, "bureau_balance"))
 
 
+def vintage_arrears_curve_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    return vintage_arrears_curve(read_table(spark, base_dir, "bureau"), read_table(spark, base_dir, "bureau_balance"))
+
+
 def top_exposure_applicants_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return top_exposure_applicants(read_table(spark, base_dir, "bureau"))
 

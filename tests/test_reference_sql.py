@@ -17,6 +17,7 @@ JOBS = {
     "bureau_debt_ratios": bureau.bureau_debt_ratios_query,
     "bureau_balance_status_counts": bureau.bureau_balance_status_counts_query,
     "status_roll_rates": bureau.status_roll_rates_query,
+    "vintage_arrears_curve": bureau.vintage_arrears_curve_query,
     "bureau_status_as_of": bureau.bureau_status_as_of_query,
     "dedupe_balance_feed": bureau.dedupe_balance_feed_query,
     "top_exposure_applicants": bureau.top_exposure_applicants_query,
