@@ -13,9 +13,11 @@ import os
 import re
 import struct
 import zlib
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -29,6 +31,7 @@ from riskroll.llm.storage import stored
 CAPACITY = 4096
 END_OF_TEXT = 1
 SEARCH_STEPS = 5_000
+OPEN_NODES = 32  # points of the search that keep their list of fillings in memory
 CACHED_PARTS = 1_000_000
 
 # How the tokenizer splits text in lower case, for ASCII and the letters of Western European languages.
@@ -73,7 +76,8 @@ class TextEncoder:
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def _word(self, word: str) -> bytes:
-        spelled = word if word.isascii() else word.encode().decode("latin-1").translate(_BYTES)
+        plain = word.isascii() and word.isprintable()
+        spelled = word if plain else word.encode().decode("latin-1").translate(_BYTES)
         ids = [token.id for token in self.merge(spelled)]
         return struct.pack(f"<{len(ids)}I", *ids)
 
@@ -126,60 +130,79 @@ def token_pieces(documents: DataFrame, tokenizer_json: str, capacity: int = CAPA
     return documents.select("doc_id", "text").mapInArrow(cut, schema)
 
 
-def _completions(counts: np.ndarray, room: int) -> list[Filling]:
-    """Undominated fillings of ``room`` with the lengths at hand, least waste first.
+def _doublings(n: int) -> Iterator[int]:
+    """Parts of ``n`` from which every number up to ``n`` can be added up."""
+    part = 1
+    while n:
+        yield min(part, n)
+        n -= min(part, n)
+        part *= 2
 
-    Long stretches of room take the largest lengths first; the last stretch is closed by the best single
-    length, the best pair and the best three. A filling that leaves room for any length at hand is dominated.
+
+def fillings(counts: np.ndarray, room: int) -> Iterator[tuple[Filling, int]]:
+    """All fillings of ``room`` with the lengths at hand and the waste of each, least waste first.
+
+    The sums that the shortest lengths can reach are kept as bits of one number for each length, so that no
+    combination is begun that misses the wanted sum. Of equal waste, those with the largest lengths come first.
     """
-    base: Counter[int] = Counter()
-    counts = counts.copy()
-    while True:
-        at_hand = np.flatnonzero(counts[: room + 1])
-        if not len(at_hand):
-            return [tuple(base.items())]
-        largest = int(at_hand[-1])
-        if room <= 3 * largest:
-            break
-        n = min(int(counts[largest]), room // largest - 2)
-        base[largest] += n
-        counts[largest] -= n
-        room -= n * largest
-
-    # largest length at hand that is at most x
-    fits = np.zeros(room + 1, np.int64)
-    fits[at_hand] = at_hand
-    np.maximum.accumulate(fits, out=fits)
-
-    def pair(space: int, taken: int = 0) -> tuple[int, int, int]:
-        first = at_hand[at_hand <= space]
-        if not len(first):
-            return 0, 0, 0
-        second = fits[space - first]
-        spare = counts[first] - (first == taken)
-        alike = (second == first) & (spare < 2) | (second == taken) & (counts[second] < 2) & (taken > 0)
-        second = np.where(alike, 0, second)
-        sums = np.where(spare > 0, first + second, 0)
-        best = int(len(sums) - 1 - np.argmax(sums[::-1]))
-        return int(sums[best]), int(first[best]), int(second[best])
-
-    single = int(fits[room])
-    options = {(single,): single}
-    total, a, b = pair(room)
-    options[tuple(sorted((a, b)))] = total
-    if max(options.values()) < room:
-        for first in at_hand[::-1][:48].tolist():
-            total, a, b = pair(room - first, first)
-            if total:
-                options[tuple(sorted((first, a, b)))] = first + total
-    found = []
-    for lengths, total in sorted(options.items(), key=lambda o: (-o[1], len(o[0])))[:4]:
-        filled, left = base + Counter(x for x in lengths if x), room - total
-        while left > 0 and (more := int(fits[left])) and counts[more] > filled[more] - base[more]:
-            filled[more] += 1
-            left -= more
-        found.append(tuple(filled.items()))
-    return list(dict.fromkeys(found))
+    lengths = np.flatnonzero(counts[: room + 1]).tolist()
+    stock = [min(int(counts[x]), room // x) for x in lengths]
+    reach, within = [1], (1 << room + 1) - 1
+    for length, n in zip(lengths, stock, strict=True):
+        sums = reach[-1]
+        for part in _doublings(n):
+            sums |= sums << part * length & within
+        reach.append(sums)
+
+    def adding_up(total: int, first: int) -> Iterator[Filling]:
+        if not total:
+            yield ()
+        for i in range(min(first, bisect_right(lengths, total)) - 1, -1, -1):
+            if not reach[i + 1] >> total & 1:
+                return
+            for n in range(min(stock[i], total // lengths[i]), 0, -1):
+                rest = total - n * lengths[i]
+                if reach[i] >> rest & 1:
+                    for more in adding_up(rest, i):
+                        yield ((lengths[i], n), *more)
+
+    for total in range(room, -1, -1):
+        if reach[-1] >> total & 1:
+            for filling in adding_up(total, len(lengths)):
+                yield filling, room - total
+
+
+def is_dominated(filling: Filling, waste: int, counts: np.ndarray) -> bool:
+    """Whether a length left out could take the place of some that are in, these fitting where it would have gone.
+
+    Such a filling is no better than the exchanged one, as is one that leaves room for a further length.
+    """
+    sums, several = 1, 0  # as bits: the sums of any lengths in the filling, and those of two or more
+    spare = counts > 0
+    for length, n in filling:
+        spare[length] = counts[length] > n
+        for part in _doublings(n):
+            several |= (several | (sums if part > 1 else sums - 1)) << part * length
+            sums |= sums << part * length
+    larger, width = sums << 1, 1
+    while width < waste:
+        step = min(width, waste - width)
+        larger |= larger << step
+        width += step
+    free = int.from_bytes(np.packbits(spare, bitorder="little").tobytes(), "little")
+    return bool(free & (several | larger if waste else several))
+
+
+def fewest_possible(counts: np.ndarray, capacity: int) -> int:
+    """A lower bound: pieces over half the capacity stay apart, and medium ones must fit beside them or elsewhere."""
+    sizes = np.arange(capacity + 1)
+    number, total = np.append(0, np.cumsum(counts)), np.append(0, np.cumsum(counts * sizes))
+    half = capacity // 2
+    least = np.arange(half + 1)  # shorter pieces are left out of account
+    apart = number[-1] - number[half + 1]
+    beside = capacity * (number[capacity - least + 1] - number[half + 1]) - (total[capacity - least + 1] - total[half + 1])
+    medium = total[half + 1] - total[least]
+    return int(apart + max(0, (-(-(medium - beside) // capacity)).max()))
 
 
 def best_fit_decreasing(counts: np.ndarray, capacity: int) -> list[tuple[Filling, int]]:
@@ -203,58 +226,81 @@ def best_fit_decreasing(counts: np.ndarray, capacity: int) -> list[tuple[Filling
 def pack_lengths(counts: np.ndarray, capacity: int = CAPACITY, steps: int = SEARCH_STEPS) -> list[tuple[Filling, int]]:
     """Fillings and how often each is used, so that ``counts[x]`` pieces of length x are all placed.
 
-    The search ends when a solution meets the lower bound or after ``steps`` steps; either way the best
-    solution found is complete.
+    The search ends when a solution meets the lower bound, when no better one is possible, or ``steps`` fillings
+    after it first had to turn back. In each case the best solution found places every piece.
     """
     size = lambda plan: sum(times for _, times in plan)
     counts = counts.copy()
     total = int((counts * np.arange(len(counts))).sum())
-    halves = int(counts[capacity // 2 + 1 :].sum())  # no two of these share a sequence
-    bound = max(-(-total // capacity), halves)
+    bound = fewest_possible(counts, capacity)
     best = best_fit_decreasing(counts, capacity)
     plan: list[tuple[Filling, int]] = []
-    open_choices: list[list[Filling]] = []
-    waste, used = [0], 0
-    for _ in range(steps):
-        if size(best) <= bound:
-            break
-        if len(open_choices) == len(plan):  # a new node: list its fillings
-            at_hand = np.flatnonzero(counts)
-            if not len(at_hand):
-                if used < size(best):
-                    best = list(plan)
-                open_choices.append([])
-            else:
-                largest = int(at_hand[-1])
-                counts[largest] -= 1
-                fillings = _completions(counts, capacity - largest)
-                counts[largest] += 1
-                around = [tuple((Counter(dict(f)) + Counter([largest])).items()) for f in fillings]
-                open_choices.append(around[::-1])
-        choices = open_choices[-1]
+    lost = [0]
+    nodes = [_Node()]
+    turned = False
+    while size(best) > bound and nodes and steps > 0:
+        steps -= turned
         allowed = (size(best) - 1) * capacity - total
-        if choices:
-            filling = choices.pop()
-            times = min(int(counts[x]) // n for x, n in filling)
-            lost = times * (capacity - sum(x * n for x, n in filling))
-            if waste[-1] + lost <= allowed or not counts.sum() - times * sum(n for _, n in filling):
-                for x, n in filling:
-                    counts[x] -= n * times
-                plan.append((filling, times))
-                waste.append(waste[-1] + lost)
-                used += times
-        elif plan:
-            open_choices.pop()
+        choice = nodes[-1].next(counts, capacity, allowed - lost[-1]) if counts.any() else None
+        if choice:
+            filling, times, waste = choice
+            for x, n in filling:
+                counts[x] -= n * times
+            plan.append((filling, times))
+            lost.append(lost[-1] + waste * times)
+            nodes.append(_Node())
+            if len(nodes) > OPEN_NODES:
+                nodes[-OPEN_NODES].close()
+            continue
+        if not counts.any() and size(plan) < size(best):
+            best = list(plan)
+        turned = True
+        nodes.pop()
+        if plan:
             filling, times = plan.pop()
-            waste.pop()
-            used -= times
+            lost.pop()
             for x, n in filling:
                 counts[x] += n * times
-        else:
-            break
     return best
 
 
+class _Node:
+    """The fillings around the largest piece left that are still to be tried at one point of the search."""
+
+    def __init__(self) -> None:
+        self.listed, self.seen, self.once = None, 0, None
+
+    def close(self) -> None:
+        """Free the memory of the list; it is made again up to the same place if the search comes back."""
+        self.listed = None
+
+    def next(self, counts: np.ndarray, capacity: int, allowed: int) -> tuple[Filling, int, int] | None:
+        """The next undominated filling, how often to use it, and its waste; None if the rest waste too much.
+
+        A filling is first used as often as the pieces allow, and then once, to be followed by others.
+        """
+        if self.once:
+            choice, self.once = self.once, None
+            return choice if choice[2] <= allowed else None
+        largest = int(np.flatnonzero(counts)[-1])
+        others = counts.copy()
+        others[largest] -= 1
+        if self.listed is None:
+            self.listed = islice(fillings(others, capacity - largest), self.seen, None)
+        for filling, waste in self.listed:
+            self.seen += 1
+            if waste > allowed:
+                return None
+            if not is_dominated(filling, waste, others):
+                around = tuple((Counter(dict(filling)) + Counter([largest])).items())
+                times = min(int(counts[x]) // n for x, n in around)
+                if times > 1:
+                    self.once = around, 1, waste
+                    times = min(times, allowed // waste) if waste else times
+                return around, times, waste
+        return None
+
+
 def _slots(plan: list[tuple[Filling, int]]) -> pd.DataFrame:
     """Where the pieces of each length go: from rank ``rank`` on, ``per`` to a sequence, starting at ``offset``."""
     rows, next_rank, sequence = [], Counter(), 0
