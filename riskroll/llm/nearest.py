@@ -2,10 +2,12 @@
 
 The two halves of each unit vector are quantised apart, by two small codebooks, and every pair of centroids is a
 cell. A query walks through the cells by the sum of its two centroid distances, from a heap, until the cells it
-has passed hold a given share of all vectors, and enough of them for all its neighbours. The vectors in those cells are compared exactly.
+has passed hold a given share of all vectors, and enough of them for all its neighbours. That share is measured on
+a sample: the more structure the vectors have, the fewer cells a query must pass. The vectors in those cells, and
+no others, are compared exactly.
 
-Cells are gathered into chunks of similar size, common cells being split, and queries into blocks, so that the
-comparison is a matrix product for each block and chunk, whatever the sizes of the cells.
+Cells are gathered into chunks of similar size, common cells being split, and queries into blocks. Where a block
+meets a chunk, each cell is compared with the queries that pass it, as one matrix product.
 """
 
 from __future__ import annotations
@@ -20,23 +22,23 @@ from pyspark.sql import functions as F
 
 from riskroll.llm.storage import stored
 
-CENTROIDS = 32
+CENTROIDS = 32  # of each half, at least
 SAMPLE = 20_000  # vectors that the codebooks are fitted on, at most
 ROUNDS = 12
-# Vectors without much structure have their neighbours in many cells: half of all must be visited to find 9 in 10.
-VISITED = 0.55
+RECALL = 0.96
+TRIALS = 500  # sampled vectors whose neighbours in the sample show how far a query must go
 CHUNK = 4096
 QUERIES = 512
 
 
-def _usable(vector: Column, size: int) -> Column:
+def _usable(vector: Column) -> Column:
     bad = F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    return (F.size(vector) == size) & ~bad & F.exists(vector, lambda x: x != 0)
+    return vector.isNotNull() & ~bad & F.exists(vector, lambda x: x != 0)
 
 
-def _codebook(points: np.ndarray, rng: np.random.Generator) -> np.ndarray:
-    """k-means centroids, fewer than wanted if there are fewer points."""
-    centroids = points[rng.permutation(len(points))[:CENTROIDS]].copy()
+def _codebook(points: np.ndarray, size: int, rng: np.random.Generator) -> np.ndarray:
+    """k-means centroids, fewer than ``size`` if there are fewer points."""
+    centroids = points[rng.permutation(len(points))[:size]].copy()
     for _ in range(ROUNDS):
         nearest = _distances(points, centroids).argmin(1)
         for i in range(len(centroids)):
@@ -74,27 +76,47 @@ def cells_by_distance(first: np.ndarray, second: np.ndarray, sizes: np.ndarray,
     return passed
 
 
+def share_to_visit(sample: np.ndarray, books: list[np.ndarray], k: int, recall: float) -> float:
+    """The share of all vectors that queries must pass to find ``recall`` of their ``k`` nearest, as the sample has it."""
+    unit = sample / np.linalg.norm(sample, axis=1, keepdims=True)
+    first, second = (_distances(half, book) for half, book in zip(_halves(sample), books, strict=True))
+    cells = first.argmin(1) * second.shape[1] + second.argmin(1)
+    needed = []
+    for query in range(min(TRIALS, len(sample))):
+        scores = unit @ unit[query]
+        scores[query] = -np.inf
+        nearest = np.argpartition(-scores, min(k, len(scores) - 1))[:k]
+        sums = (first[query][:, None] + second[query]).ravel()[cells]
+        needed += (sums[:, None] <= sums[nearest]).mean(0).tolist()
+    return float(np.quantile(needed, recall))
+
+
 def nearest_neighbours(
-    vectors: DataFrame, is_query: Column, k: int = 5, visited: float = VISITED, vec_id: str = "vec_id", vector: str = "embedding"
+    vectors: DataFrame, is_query: Column, k: int = 5, recall: float = RECALL, vec_id: str = "vec_id", vector: str = "embedding"
 ) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` nearest vectors found for each row that ``is_query`` selects.
 
     Ranks start at 1 and ties go to the smaller id; a query's own id is never among its neighbours. Rows take no
-    part if their id is null or their vector is null, all zero, of another length than the longest, or holds
-    null or non-finite components. Without any other vector, a query has no rows. Other columns are ignored.
+    part if their id is null or their vector is null, all zero, or holds null or non-finite components, nor if it is
+    of another length than most that remain. Rows that share an id count once, by the best score of their vectors.
+    Without any other vector, a query has no rows. Other columns are ignored.
     """
     rows = vectors.select(F.col(vec_id).cast("long").alias("vec_id"), F.col(vector).alias("vector"), is_query.alias("query"))
     rows = rows.where("vec_id is not null")
-    size = rows.agg(F.max(F.size("vector"))).first()[0] or 0
-    usable = rows.where(_usable(F.col("vector"), size))
+    usable = rows.where(_usable(F.col("vector")))
+    commonest = usable.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), F.desc("size")).first()
+    size, total = commonest or (0, 0)
+    usable = usable.where(F.size("vector") == size)
     empty = vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    total = usable.count()
-    if not total or size < 2:
+    if size < 2:
         return empty
-    share = F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, SAMPLE / total))
-    sample = usable.where(share).select("vector").toPandas()["vector"]
+    chosen = F.pmod(F.xxhash64("vec_id"), F.lit(1 << 40)) < int((1 << 40) * min(1.0, SAMPLE / total))
+    sample = usable.where(chosen).select("vector").toPandas()["vector"]
+    sample = _matrix(sample if len(sample) else usable.limit(1).toPandas()["vector"])
     rng = np.random.default_rng(1)
-    books = [_codebook(half, rng) for half in _halves(_matrix(sample if len(sample) else usable.limit(1).toPandas()["vector"]))]
+    centroids = max(CENTROIDS, round((total / CHUNK) ** 0.5))
+    books = [_codebook(half, centroids, rng) for half in _halves(sample)]
+    visited = share_to_visit(sample, books, k, recall) if len(sample) > 1 else 1.0
     shape = len(books[0]), len(books[1])
 
     @F.pandas_udf("int")
@@ -123,7 +145,7 @@ def nearest_neighbours(
         indexed.join(F.broadcast(places), "cell")
         .withColumn("chunk", (F.col("first") + F.pmod(F.xxhash64("vec_id"), "spread")).cast("int"))
         .groupBy("chunk")
-        .agg(F.collect_list(F.struct("vec_id", "cell", "vector")).alias("entries"))
+        .agg(F.collect_set(F.struct("vec_id", "cell", "vector")).alias("entries"))
     )
     queries = indexed.where("query")
     blocks = -(-queries.count() // QUERIES)
@@ -149,21 +171,29 @@ def nearest_neighbours(
                 yield _best(asking, entries, k)
 
     found = asked.join(lists, "chunk").select("queries", "entries").mapInPandas(compare, "query_id long, vec_id long, score double")
+    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 def _best(asking, entries, k: int) -> pd.DataFrame:
     """The best ``k`` entries of one chunk for each query of one block, among the cells that the query passes."""
+    entries = sorted(entries, key=lambda r: r["cell"])
     query_ids, ids = (np.array([r["vec_id"] for r in rows], np.int64) for rows in (asking, entries))
     queries, others = (_matrix([r["vector"] for r in rows]) for rows in (asking, entries))
+    lengths, other_lengths = (np.linalg.norm(m, axis=1) for m in (queries, others))
     passed = np.stack([np.unpackbits(np.frombuffer(r["passed"], np.uint8)) for r in asking]).astype(bool)
-    scores = queries @ others.T / np.linalg.norm(queries, axis=1)[:, None] / np.linalg.norm(others, axis=1)
-    open_to = passed[:, [r["cell"] for r in entries]] & (query_ids[:, None] != ids)
-    scores[~open_to] = -np.inf
-    best = np.lexsort((np.broadcast_to(ids, scores.shape), -scores), axis=1)[:, :k]
-    at = np.arange(len(queries))[:, None]
-    found = pd.DataFrame(
-        {"query_id": np.repeat(query_ids, best.shape[1]), "vec_id": ids[best].ravel(), "score": scores[at, best].ravel()}
-    )
-    return found[np.isfinite(found["score"])]
+    scores = np.full((len(queries), len(ids)), -np.inf)
+    cells, starts = np.unique([r["cell"] for r in entries], return_index=True)
+    for cell, start, end in zip(cells, starts, [*starts[1:], len(ids)], strict=True):
+        here = np.flatnonzero(passed[:, cell])
+        if len(here):
+            scores[here, start:end] = queries[here] @ others[start:end].T / lengths[here, None] / other_lengths[start:end]
+    scores[query_ids[:, None] == ids] = -np.inf
+    k *= int(np.unique(ids, return_counts=True)[1].max())  # an id with several vectors may take several places
+    # The last digits of a product depend on the size of the matrices, and equal vectors must have equal scores.
+    best = np.lexsort((np.broadcast_to(ids, scores.shape), -scores.round(12)), axis=1)[:, :k]
+    row, place = np.nonzero(np.isfinite(np.take_along_axis(scores, best, axis=1)))
+    entry = best[row, place]
+    exact = (queries[row] * others[entry]).sum(axis=1) / lengths[row] / other_lengths[entry]
+    return pd.DataFrame({"query_id": query_ids[row], "vec_id": ids[entry], "score": exact})
