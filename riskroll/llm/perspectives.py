@@ -9,68 +9,64 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-TURNS_PER_PART = 256
 SYSTEM = "system"
+ASSISTANT = "assistant"
 UNNAMED = "unknown"
+START, END = "<|im_start|>", "<|im_end|>"
 
 
-def perspectives(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
-    """One row per dialogue, participant and part: conv_id, speaker, part, n_turns, text, mask.
+def _user(name):
+    return F.concat(F.lit("user name="), name)
+
+
+def perspectives(turns: DataFrame) -> DataFrame:
+    """One row per dialogue and participant: conv_id, speaker, n_turns, text, mask.
 
     ``turns`` has conv_id, turn, role and text; other columns are ignored. Participants are the roles of a
     dialogue other than "system"; a null role is a participant named "unknown". ``mask`` lists the (start, end)
     of the trained stretches of ``text``, in characters, end exclusive: each turn of the speaker with its end mark.
 
-    A dialogue is cut into parts of 256 turn numbers, so that no row grows without bound, and one of usual
-    length is a single part. Turns that share a number are ordered by role and text. Exact repeats of a turn
-    count once, null texts are empty, and null turn numbers come first. Where more than 256 turns share a block of
-    turn numbers, the block is cut after every 256 turns, so that each part is an unbroken stretch of the dialogue.
-    Dialogues with only system turns give no rows.
+    Turn numbers only give the order and may have gaps. Turns that share a number are ordered by role and text, and
+    a row that repeats another's number, role and text is the same turn. Turns without a number come first and are
+    all kept, also if they say the same. Null texts are empty. Dialogues with only system turns give no rows.
     """
     said = turns.select(
         "conv_id",
         F.col("turn").cast("long").alias("turn"),
         F.coalesce("role", F.lit(UNNAMED)).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
-    ).distinct()
-    said = said.withColumn("block", F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(0)))
-    in_order = Window.partitionBy("conv_id", "block").orderBy("turn", "role", "text")
-    dealt = said.withColumn("share", F.floor((F.row_number().over(in_order) - 1) / turns_per_part))
-    parts = dealt.groupBy("conv_id", "block", "share").agg(
-        F.array_sort(F.collect_list(F.struct("turn", "role", "text"))).alias("turns")
     )
-    speakers = (
-        said.where(F.col("role") != SYSTEM).select(F.col("conv_id").alias("_conv"), F.col("role").alias("speaker")).distinct()
+    in_order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
+    turn = F.struct("turn", "role", "text")
+    repeated = F.col("turn").isNotNull() & F.coalesce(F.lag(turn).over(in_order) == turn, F.lit(False))
+    said = said.withColumn("repeated", repeated).where("not repeated")
+
+    # Where each turn begins if all participants are users. For a speaker, each of its own earlier turns moves that
+    # by the same number of characters, as only their headers differ.
+    header = F.when(F.col("role") == SYSTEM, F.lit(SYSTEM)).otherwise(_user(F.col("role")))
+    length = F.length(header) + F.length("text") + len(START + "\n" + END + "\n")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    dialogues = (
+        said.withColumn("at", F.coalesce(F.sum(length).over(before), F.lit(0)))
+        .groupBy("conv_id")
+        .agg(F.array_sort(F.collect_list(F.struct("at", "role", "text"))).alias("turns"))
     )
-    seen = parts.join(speakers, F.col("conv_id").eqNullSafe(F.col("_conv"))).drop("_conv")
+    roles = F.array_distinct(F.transform("turns", lambda t: t["role"]))
+    seen = dialogues.withColumn("speaker", F.explode(F.array_remove(roles, SYSTEM)))
+    speaker = F.col("speaker")
 
-    def rendered(turn):
-        header = (
-            F.when(turn["role"] == F.col("speaker"), F.lit("assistant"))
-            .when(turn["role"] == SYSTEM, F.lit(SYSTEM))
-            .otherwise(F.concat(F.lit("user name="), turn["role"]))
-        )
-        return F.struct(
-            F.concat(F.lit("<|im_start|>"), header, F.lit("\n")).alias("head"),
-            F.concat(turn["text"], F.lit("<|im_end|>")).alias("body"),
-            (turn["role"] == F.col("speaker")).alias("own"),
-        )
+    def rendered(t):
+        name = F.when(t["role"] == speaker, F.lit(ASSISTANT)).when(t["role"] == SYSTEM, F.lit(SYSTEM)).otherwise(_user(t["role"]))
+        return F.concat(F.lit(START), name, F.lit("\n"), t["text"], F.lit(END + "\n"))
 
-    def step(done, turn):
-        start = done["length"] + F.length(turn["head"])
-        end = start + F.length(turn["body"])
-        span = F.struct(start.alias("start"), end.alias("end"))
-        return F.struct(
-            (end + 1).alias("length"),  # a line break follows every turn
-            F.when(turn["own"], F.concat(done["mask"], F.array(span))).otherwise(done["mask"]).alias("mask"),
-        )
+    def trained(t, nth):
+        start = t["at"] + nth * (len(ASSISTANT) - F.length(_user(speaker))) + len(START + ASSISTANT + "\n")
+        return F.struct(start.cast("int").alias("start"), (start + F.length(t["text"]) + len(END)).cast("int").alias("end"))
 
-    begin = F.struct(F.lit(0).alias("length"), F.array().cast("array<struct<start:int,end:int>>").alias("mask"))
-    return seen.withColumn("turns", F.transform("turns", rendered)).select(
+    return seen.select(
         "conv_id",
         "speaker",
-        F.struct("block", "share").alias("part"),
         F.size("turns").alias("n_turns"),
-        F.array_join(F.transform("turns", lambda t: F.concat(t["head"], t["body"], F.lit("\n"))), "").alias("text"),
-        F.aggregate("turns", begin, step, lambda done: done["mask"]).alias("mask"),
+        F.array_join(F.transform("turns", rendered), "").alias("text"),
+        F.transform(F.filter("turns", lambda t: t["role"] == speaker), trained).alias("mask"),
     )
