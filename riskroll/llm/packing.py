@@ -16,7 +16,6 @@ import zlib
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 from itertools import islice
 
 import numpy as np
@@ -32,7 +31,7 @@ CAPACITY = 4096
 END_OF_TEXT = 1
 SEARCH_STEPS = 5_000
 OPEN_NODES = 32  # points of the search that keep their list of fillings in memory
-CACHED_PARTS = 1_000_000
+CACHED_PARTS = 200_000
 
 # How the tokenizer splits text in lower case, for ASCII and the letters of Western European languages.
 _WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^\sa-z0-9ß-öø-ÿ]+")
@@ -95,13 +94,6 @@ class TextEncoder:
         return b"".join(map(self.parts.__getitem__, text.split()))
 
 
-@lru_cache(maxsize=1)
-def _encoder(tokenizer_json: str) -> TextEncoder:
-    """One encoder for all tasks of a Python worker, so that its words stay known."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the tasks already use all cores
-    return TextEncoder(tokenizer_json)
-
-
 def token_pieces(documents: DataFrame, tokenizer_json: str, capacity: int = CAPACITY) -> DataFrame:
     """(doc_id, piece, start, length, ids_crc32) of every piece of every row's text.
 
@@ -110,7 +102,8 @@ def token_pieces(documents: DataFrame, tokenizer_json: str, capacity: int = CAPA
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer_json)
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the tasks already use all cores
+        encoder = TextEncoder(tokenizer_json)  # ends with its task: workers live on, and other jobs need their memory
         end = np.array([END_OF_TEXT], "<u4").tobytes()
         for batch in batches:
             rows = []
