@@ -24,5 +24,8 @@ def nunique_with_null(col: str) -> Column:
 
 
 def nunique(col: str) -> Column:
-    """Number of distinct non-null exact values (0 when all are NULL)."""
-    return F.count_distinct(F.col(col)).cast("double")
+    """Number of distinct non-null exact values (0 when all are NULL).
+
+    Each key gathers its own few values. Several distinct counts in one aggregate would copy every row once for each.
+    """
+    return F.size(F.collect_set(F.col(col))).cast("double")
