@@ -245,12 +245,25 @@ def test_language_model_scores_match_brute_force(spark, monkeypatch, common):
     assert sorted(r.doc_id for r in got) == list(range(len(texts)))
     for row in got:
         steps = list(zip(own[row.doc_id], own[row.doc_id][1:], strict=False))
-        logs = [math.log(pairs[p] / single[p[0]]) for p in steps]
+        words_here, pairs_here = Counter(own[row.doc_id]), Counter(steps)
+        total = sum(len(t) - 1 for i, t in own.items() if t and i != row.doc_id)
+        logs = [
+            math.log((pairs[p] - pairs_here[p]) / (single[p[0]] - words_here[p[0]]))
+            if pairs[p] > pairs_here[p]
+            else math.log(0.4 * max(single[p[1]] - words_here[p[1]], 1) / total)
+            for p in steps
+        ]
         assert row.n_words == len(steps) and row.log_score == pytest.approx(sum(logs))
         assert row.perplexity == (pytest.approx(math.exp(-sum(logs) / len(logs))) if logs else None)
     assert language_model.bigram_scores(documents(spark, [])).count() == 0
 
 
+def test_language_model_does_not_know_a_text_by_itself(spark):
+    texts = [prose(1, 60), prose(2, 60), prose(2, 60)]
+    alone, *twice = (r.perplexity for r in language_model.bigram_scores(documents(spark, texts)).orderBy("doc_id").collect())
+    assert twice[0] == twice[1] < alone / 10
+
+
 def test_neighbours_are_mostly_the_nearest(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(600, 16))
