@@ -102,6 +102,12 @@ def test_stopped_run_goes_on_with_the_same_result(spark, run, monkeypatch):
     assert sorted(map(tuple, resumed.test_predictions.collect())) == sorted(map(tuple, whole.test_predictions.collect()))
 
 
+def test_no_tree_is_grown_after_the_patience_ran_out(spark, run):
+    _, cv = run
+    grown = {r["model"]: r["count"] for r in spark.read.option("basePath", f"{cv.root}/steps").parquet(f"{cv.root}/steps/*").groupBy("model").count().collect()}
+    assert grown == {r["fold"]: r["count"] for r in cv.curve.groupBy("fold").count().collect()}
+
+
 def test_rows_in_several_partitions_grow_the_same_trees(spark, run, monkeypatch):
     matrix, whole = run
     monkeypatch.setattr(modeling, "PARTITION_ROWS", 30)
