@@ -63,6 +63,14 @@ def test_benchmark_overlap_matches_brute_force(spark):
     assert {r.doc_id for r in kept.collect()} == {*range(8), 10} and kept.columns == docs.columns
 
 
+def test_documents_stay_in_place_when_few_hold_benchmark_text(spark):
+    docs = documents(spark, [prose(4, 20), prose(3, 25)])
+    kept = decontamination.without_benchmark_text(docs, spark.createDataFrame([(7, prose(3, 25))], "item_id long, text string"))
+    joins = [line for line in kept._jdf.queryExecution().executedPlan().toString().splitlines() if "LeftAnti" in line]
+    assert len(joins) == 1 and "BroadcastHashJoin" in joins[0]
+    assert [r.doc_id for r in kept.collect()] == [0]
+
+
 def test_benchmark_overlap_covers_repeated_phrases(spark):
     rng = np.random.default_rng(8)
     phrases = [[f"w{i}" for i in rng.integers(0, 9, 1 + n % 6)] for n in range(60)]

@@ -22,3 +22,12 @@ def test_memory_of_earlier_batches_is_given_back():
     after = resident()
     release_memory()
     assert after - resident() < 10_000_000
+
+
+def test_memory_of_texts_is_given_back_though_some_stay():
+    texts = [f"{i}" + "x" * 2000 for i in range(100_000)]
+    kept = texts[::1000]
+    del texts
+    before = resident()
+    release_memory()
+    assert before - resident() > 100_000_000 and len(kept) == 100
