@@ -213,6 +213,11 @@ def test_personal_data_in_the_clear_and_disguised(spark):
     assert masked[0] == "mail <email>, <email>@d.e" and masked[6] == texts[6] and masked[7] is None
 
 
+def test_masking_keeps_one_python_worker_busy_for_each_task(spark):
+    plan = personal_data.mask_personal_data(documents(spark, ["mail a@b.org"]))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_credentials_need_the_right_checksum(spark):
     # Invented credentials.
     body = "abcDEF0123456789abcDEF01234567"
