@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from riskroll.functions.ranking import roc_auc
 from riskroll.operators.trees import TreeSettings
-from riskroll.plans import boosting, modeling, saved_model, search
+from riskroll.plans import boosting, modeling, saved_model, search, training
 from riskroll.plans.blending import harmonic_rank_blend, mean_blend
 from riskroll.plans.matrix import feature_matrix, matrix_tables
 from riskroll.session import work_path
+from riskroll.sources.files import finished
+from riskroll.sources.tables import read_table
 
 # The smallest tables hold few rows, so leaves may be small too.
 SMALL = modeling.BoostSettings(TreeSettings(max_depth=3, min_child_samples=3, min_child_weight=0.1), max_trees=60, patience=30)
@@ -164,6 +166,14 @@ def test_saved_model_scores_from_files_alone(spark, sf0001):
     assert len(alone) == 3 and all(r["score"] == scores[r["SK_ID_CURR"]] and r["n_trees"] == 5 for r in alone)
 
 
+def test_segments_share_one_matrix_and_all_applicants(spark, run, sf0001):
+    applicants, root = read_table(spark, sf0001, "application_train"), work_path(spark, "segments")
+    settings = replace(SMALL, max_trees=2)
+    folds = training.missing_value_segments(spark, applicants, run[0], settings, root).collect()
+    assert len(folds) == 5 and all(r["n_many"] + r["n_few"] == applicants.count() for r in folds)
+    assert sum(r["n_valid_many"] for r in folds) == folds[0]["n_many"] and finished(spark, f"{root}/matrix")
+
+
 def test_mean_importances(spark):
     imp = spark.createDataFrame([(0, "a", 4), (1, "a", 2), (0, "b", 0), (1, "b", 6)], "fold int, col string, imp long")
     top = modeling.top_features(modeling.mean_importances(imp)).collect()
