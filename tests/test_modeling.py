@@ -166,6 +166,14 @@ def test_saved_model_scores_from_files_alone(spark, sf0001):
     assert len(alone) == 3 and all(r["score"] == scores[r["SK_ID_CURR"]] and r["n_trees"] == 5 for r in alone)
 
 
+def test_saved_model_takes_rows_that_are_ready(spark, run, sf0001):
+    path, cv = work_path(spark, "model"), run[1]
+    saved_model.fit_and_save(spark, matrix_tables(spark, sf0001), 2, SMALL.trees, path, cv.binned)
+    assert spark.read.parquet(f"{path}/trees").count() == 2
+    assert [r["col"] for r in spark.read.parquet(f"{path}/predictors").orderBy("position").collect()] == cv.binned.predictors
+    assert not finished(spark, f"{path}/rows")
+
+
 def test_segments_share_one_matrix_and_all_applicants(spark, run, sf0001):
     applicants, root = read_table(spark, sf0001, "application_train"), work_path(spark, "segments")
     settings = replace(SMALL, max_trees=2)
